@@ -242,6 +242,24 @@ def return_loans(loans: DataFrame, return_requests: DataFrame, stage: Stage = _i
     return new_loans, outcomes
 
 
+def repeated_returns(loans: DataFrame, return_requests: DataFrame) -> DataFrame:
+    """Loans named by two or more successful returns in one batch.
+
+    Requests are aggregated per loan id first (count, first and last time by
+    ``seq``), so a heavily repeated id costs one row before the join with
+    the stored loans, which decides success and the prior return state.
+    """
+    parsed = parse_return_requests(return_requests)
+    per_id = parsed.filter(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("returns"),
+        F.min_by("ts", "seq").alias("first_ts"),
+        F.max_by("ts", "seq").alias("last_ts")).filter(F.col("returns") >= 2)
+    stored = loans.select(F.col("id").alias("loan_id"), "returned_date")
+    return per_id.join(stored, "loan_id").select(
+        F.col("loan_id").alias("id"), "returns", "first_ts", "last_ts",
+        F.col("returned_date").isNotNull().alias("was_returned"))
+
+
 def return_outcome_json(outcomes: DataFrame) -> DataFrame:
     """The JSON answer of the return endpoint for each outcome row.
 

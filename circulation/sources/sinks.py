@@ -39,7 +39,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str, values: dict) -> None:
     """Write the one-row marker table that makes ``folder`` complete."""
-    row = spark.createDataFrame([values])
+    row = spark.createDataFrame([dict(values, complete=True)])
     row.coalesce(1).write.mode("overwrite").json(f"{folder}/{MARKER}")
 
 
