@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import unicodedata
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,11 @@ def title_key_text(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
 
 
+# Ship the key functions to executors by value, so Python workers need only
+# pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def _roll_key_udf(texts: pd.Series) -> pd.Series:
     return texts.map(roll_key_text, na_action="ignore")
