@@ -188,3 +188,26 @@ def due_report_after_commands(spark: SparkSession, tables_dir: str,
     report = reports.due_report(loans, as_of_column(as_of))
     write_table(report, f"{folder}/due_report")
     return spark.read.parquet(f"{folder}/due_report")
+
+
+def run_daily_command_batches(spark: SparkSession, tables_dir: str,
+                              folder: str | None = None) -> str:
+    """Replay the log as nightly batches; write each day's outcomes and the
+    final tables, partitioned so that every day has its own folder."""
+    from circulation.plans.nightly import daily_batches
+
+    t = Tables(spark, tables_dir)
+    folder = folder or new_folder(spark, "daily_batches")
+    summary, res = daily_batches(t.books, t.all_loans, t.commands, stage=_checkpoint)
+    days = res.positions.select("seq", F.col("_pos.day").alias("batch_date"))
+    res.outcomes.join(days, "seq").write.partitionBy("batch_date").parquet(f"{folder}/outcomes")
+    write_table(summary, f"{folder}/summary")
+    write_table(res.books, f"{folder}/books")
+    write_table(res.loans, f"{folder}/loans")
+    mark_complete(spark, folder, res.last_ids.first().asDict())
+    return folder
+
+
+def daily_command_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day summary of the request log replayed as nightly batches."""
+    return _read(spark, run_daily_command_batches(spark, tables_dir), "summary")

@@ -113,3 +113,26 @@ def test_edit_books_matches_model(spark, folder):
     assert got == {k: (book_ids[k], v[2], v[3]) for k, v in expected.items()}
     assert sorted(_book_tuple(r.asDict()) for r in new_books.collect()) == \
         sorted(_book_tuple(b) for b in lib.books.values())
+
+
+def test_daily_batches_match_nightly_model(spark, folder):
+    from circulation.plans.nightly import daily_batches
+
+    t = Tables(spark, folder)
+    books, loans = _rows(folder, "books"), _stored_loans(folder)
+    lib = model.Library(books, loans)
+    by_day = {}
+    for r in model.distinct_by_seq(_rows(folder, "commands")):
+        by_day.setdefault(model.to_utc(r["ts"]).date(), []).append(r)
+    expected = {}
+    for day in sorted(by_day):
+        successes = 0
+        for r in sorted(by_day[day], key=lambda r: r["seq"]):
+            _, err = lib.apply(r)
+            successes += err is None
+        open_loans = sum(1 for v in lib.loans.values() if v["returned_date"] is None)
+        expected[day] = (len(by_day[day]), successes, len(lib.books), len(lib.loans),
+                         open_loans, lib.last_book, lib.last_loan)
+    summary, _ = daily_batches(t.books, t.all_loans, t.commands)
+    got = {r["batch_date"]: tuple(r)[1:] for r in summary.collect()}
+    assert got == expected
