@@ -133,3 +133,21 @@ def dedupe_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests received earlier than a request that arrived before them."""
     return _late(Tables(spark, tables_dir).commands)
+
+
+def approx_distinct_titles_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct titles borrowed per month."""
+    from circulation.plans import approx
+    return approx.approx_distinct_titles_per_month(Tables(spark, tables_dir).all_loans)
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of hours held."""
+    from circulation.plans import approx
+    return approx.approx_duration_quantiles(Tables(spark, tables_dir).loans)
+
+
+def approx_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles holding at least one percent of all loans, estimated."""
+    from circulation.plans import approx
+    return approx.approx_top_titles(Tables(spark, tables_dir).all_loans)

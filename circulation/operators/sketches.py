@@ -1,0 +1,66 @@
+"""Frequent items with a mergeable Misra-Gries summary.
+
+Each partition keeps at most ``k`` counters: exact counts of its values,
+reduced by the (k+1)-th largest count (the summary of Misra and Gries). The
+summaries of all partitions are summed per value in one small shuffle and
+reduced again, which keeps the guarantee of a single summary over the whole
+input (Agarwal et al., "Mergeable Summaries", 2012): every estimate lies
+between ``count - n / (k + 1)`` and ``count``. Only summaries, never rows,
+cross the shuffle, so a value held by a third of the rows costs one counter.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep the ``k`` largest counters, each lowered by the (k+1)-th largest."""
+    if len(counts) <= k:
+        return counts
+    ordered = counts.sort_values(ascending=False)
+    cut = ordered.iloc[k]
+    kept = ordered.iloc[:k] - cut
+    return kept[kept > 0]
+
+
+def _partition_summary(k: int, column: str):
+    def summarize(batches):
+        total = None
+        for batch in batches:
+            counts = batch[column].value_counts(dropna=False)
+            total = counts if total is None else total.add(counts, fill_value=0)
+            total = _reduce(total, k)
+        if total is not None and len(total):
+            yield pd.DataFrame({"value": total.index.astype(object),
+                                "weight": total.values.astype("int64")})
+    return summarize
+
+
+def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Misra-Gries counters of ``column``: ``value, weight`` (at most ``k`` rows).
+
+    ``weight`` underestimates a value's count by at most ``n / (k + 1)``.
+    """
+    value_type = df.schema[column].dataType.simpleString()
+    partial = df.select(column).mapInPandas(
+        _partition_summary(k, column), f"value {value_type}, weight long")
+    merged = partial.groupBy("value").agg(F.sum("weight").alias("weight"))
+    # Subtract the (k+1)-th largest merged weight: a top-(k+1) over at most
+    # (partitions x k) rows, then the reduction of the merged summary.
+    rank = Window.orderBy(F.desc("weight"), F.asc("value"))
+    whole = Window.partitionBy()
+    top = merged.orderBy(F.desc("weight"), F.asc("value")).limit(k + 1) \
+        .withColumn("_rank", F.row_number().over(rank))
+    top = top.withColumn("_cut", F.max(F.when(F.col("_rank") == k + 1, F.col("weight")))
+                         .over(whole))
+    kept = top.filter(F.col("_rank") <= k).select(
+        "value", (F.col("weight") - F.coalesce(F.col("_cut"), F.lit(0))).alias("weight"))
+    return kept.filter(F.col("weight") > 0)
