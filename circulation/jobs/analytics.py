@@ -151,3 +151,22 @@ def approx_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles holding at least one percent of all loans, estimated."""
     from circulation.plans import approx
     return approx.approx_top_titles(Tables(spark, tables_dir).all_loans)
+
+
+def late_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-return probability of every open loan, learned from returned loans."""
+    from circulation.plans import models
+    return models.late_return_scores(Tables(spark, tables_dir).all_loans)
+
+
+def borrow_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily borrow forecast per title for the four weeks after the last borrow."""
+    from circulation.plans import models
+    return models.borrow_demand_forecast(Tables(spark, tables_dir).all_loans)
+
+
+def fuzzy_title_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue title each distinct loan title most likely means."""
+    from circulation.plans import matching
+    t = Tables(spark, tables_dir)
+    return matching.match_titles(t.books, t.all_loans)
