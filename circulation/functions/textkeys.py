@@ -67,10 +67,12 @@ def _ascii_title_key(c: Column) -> Column:
 
 
 def _with_key(df: DataFrame, column: str, out: str, jvm_key, udf) -> DataFrame:
+    """One pass: ASCII text keyed in the JVM; the UDF receives only the other
+    values (NULL in place of ASCII text, which costs a bit in the batch)."""
     c = F.col(column)
-    plain = df.filter(_is_ascii(c)).withColumn(out, jvm_key(c))
-    other = df.filter(c.isNull() | ~_is_ascii(c)).withColumn(out, udf(c))
-    return plain.unionByName(other)
+    plain = _is_ascii(c)
+    return df.withColumn(out, F.coalesce(F.when(plain, jvm_key(c)),
+                                         udf(F.when(~plain, c))))
 
 
 def with_roll_key(df: DataFrame, column: str = "roll_no", out: str = "roll_key") -> DataFrame:

@@ -16,11 +16,12 @@ from circulation.jobs.common import LOG_END, Tables, as_of_column
 from circulation.operators import changes, commands
 from circulation.plans import reports
 from circulation.session import new_folder
-from circulation.sources.sinks import mark_complete, write_table
+from circulation.sources.sinks import Scratch, mark_complete, write_table
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def _scratch(spark: SparkSession, folder: str) -> Scratch:
+    """Intermediate tables of the job writing ``folder``, kept beside it until it ends."""
+    return Scratch(spark, f"{folder}-scratch")
 
 
 def _finish(spark: SparkSession, folder: str, tables: dict[str, DataFrame], marker: dict) -> str:
@@ -37,9 +38,10 @@ def _greatest(df: DataFrame) -> int:
 def run_add_books(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
     t = Tables(spark, tables_dir)
     folder = folder or new_folder(spark, "add_books")
-    books, outcomes = changes.add_books(t.books, t.book_requests, stage=_checkpoint)
-    write_table(outcomes, f"{folder}/outcomes")
-    write_table(books, f"{folder}/books")
+    with _scratch(spark, folder) as tmp:
+        books, outcomes = changes.add_books(t.books, t.book_requests, stage=tmp.materialize)
+        write_table(outcomes, f"{folder}/outcomes")
+        write_table(books, f"{folder}/books")
     mark_complete(spark, folder, {"last_book_id": _greatest(_read(spark, folder, "books"))})
     return folder
 
@@ -47,9 +49,10 @@ def run_add_books(spark: SparkSession, tables_dir: str, folder: str | None = Non
 def run_add_loans(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
     t = Tables(spark, tables_dir)
     folder = folder or new_folder(spark, "add_loans")
-    loans, outcomes = changes.add_loans(t.all_loans, t.loan_requests, stage=_checkpoint)
-    write_table(outcomes, f"{folder}/outcomes")
-    write_table(loans, f"{folder}/loans")
+    with _scratch(spark, folder) as tmp:
+        loans, outcomes = changes.add_loans(t.all_loans, t.loan_requests, stage=tmp.materialize)
+        write_table(outcomes, f"{folder}/outcomes")
+        write_table(loans, f"{folder}/loans")
     mark_complete(spark, folder, {"last_loan_id": _greatest(_read(spark, folder, "loans"))})
     return folder
 
@@ -57,8 +60,10 @@ def run_add_loans(spark: SparkSession, tables_dir: str, folder: str | None = Non
 def run_return_loans(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
     t = Tables(spark, tables_dir)
     folder = folder or new_folder(spark, "return_loans")
-    loans, outcomes = changes.return_loans(t.all_loans, t.return_requests, stage=_checkpoint)
-    return _finish(spark, folder, {"outcomes": outcomes, "loans": loans}, {"rows": "loans"})
+    with _scratch(spark, folder) as tmp:
+        loans, outcomes = changes.return_loans(t.all_loans, t.return_requests,
+                                               stage=tmp.materialize)
+        return _finish(spark, folder, {"outcomes": outcomes, "loans": loans}, {})
 
 
 def run_delete_books(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -66,25 +71,30 @@ def run_delete_books(spark: SparkSession, tables_dir: str, folder: str | None =
     t = Tables(spark, tables_dir)
     folder = folder or new_folder(spark, "delete_books")
     last = max(_greatest(t.books), last_book_id or 0)
-    books, outcomes = changes.delete_books(t.books, t.delete_requests, stage=_checkpoint)
-    return _finish(spark, folder, {"outcomes": outcomes, "books": books}, {"last_book_id": last})
+    with _scratch(spark, folder) as tmp:
+        books, outcomes = changes.delete_books(t.books, t.delete_requests, stage=tmp.materialize)
+        return _finish(spark, folder, {"outcomes": outcomes, "books": books},
+                       {"last_book_id": last})
 
 
 def run_edit_books(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
     t = Tables(spark, tables_dir)
     folder = folder or new_folder(spark, "edit_books")
-    books, outcomes = changes.edit_books(t.books, t.edit_requests, stage=_checkpoint)
-    return _finish(spark, folder, {"outcomes": outcomes, "books": books}, {})
+    with _scratch(spark, folder) as tmp:
+        books, outcomes = changes.edit_books(t.books, t.edit_requests, stage=tmp.materialize)
+        return _finish(spark, folder, {"outcomes": outcomes, "books": books}, {})
 
 
 def run_apply_commands(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
     """Apply the whole mixed request log; write books, loans, outcomes, ids."""
     t = Tables(spark, tables_dir)
     folder = folder or new_folder(spark, "apply_commands")
-    result = commands.apply_commands(t.books, t.all_loans, t.commands, stage=_checkpoint)
-    ids = result.last_ids.first().asDict()
-    return _finish(spark, folder, {"outcomes": result.outcomes, "books": result.books,
-                                   "loans": result.loans}, ids)
+    with _scratch(spark, folder) as tmp:
+        result = commands.apply_commands(t.books, t.all_loans, t.commands,
+                                         stage=tmp.materialize)
+        ids = result.last_ids.first().asDict()
+        return _finish(spark, folder, {"outcomes": result.outcomes, "books": result.books,
+                                       "loans": result.loans}, ids)
 
 
 def _read(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
@@ -198,13 +208,16 @@ def run_daily_command_batches(spark: SparkSession, tables_dir: str,
 
     t = Tables(spark, tables_dir)
     folder = folder or new_folder(spark, "daily_batches")
-    summary, res = daily_batches(t.books, t.all_loans, t.commands, stage=_checkpoint)
-    days = res.positions.select("seq", F.col("_pos.day").alias("batch_date"))
-    res.outcomes.join(days, "seq").write.partitionBy("batch_date").parquet(f"{folder}/outcomes")
-    write_table(summary, f"{folder}/summary")
-    write_table(res.books, f"{folder}/books")
-    write_table(res.loans, f"{folder}/loans")
-    mark_complete(spark, folder, res.last_ids.first().asDict())
+    with _scratch(spark, folder) as tmp:
+        summary, res = daily_batches(t.books, t.all_loans, t.commands, stage=tmp.materialize)
+        res.decisions.select(
+            "seq", "op", "id", changes.status_of(F.col("error")).alias("status"),
+            F.col("error").alias("message"), F.col("_pos.day").alias("batch_date")) \
+            .write.partitionBy("batch_date").parquet(f"{folder}/outcomes")
+        write_table(summary, f"{folder}/summary")
+        write_table(res.books, f"{folder}/books")
+        write_table(res.loans, f"{folder}/loans")
+        mark_complete(spark, folder, res.last_ids.first().asDict())
     return folder
 
 

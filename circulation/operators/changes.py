@@ -28,6 +28,7 @@ from circulation.functions import forms
 from circulation.functions.textkeys import with_roll_key
 from circulation.functions.timecalc import format_time
 from circulation.operators.ids import assign_ids
+from circulation.operators.joins import present_keys, sized_for_broadcast
 from circulation.operators.requests import distinct_requests
 from circulation.schemas import LOANS
 
@@ -141,8 +142,9 @@ def decide_loan_requests(loans: DataFrame, loan_requests: DataFrame,
         if order != "seq" else reqs.filter(F.col("error").isNull()).select("seq", "roll_no"),
         "roll_no", "_key")
     firsts = valid.groupBy("_key").agg(F.min_by("seq", order).alias("seq"))
-    stored = with_roll_key(loans.select("roll_no"), "roll_no", "_key").select("_key")
-    winners = firsts.join(stored, "_key", "left_anti").select(
+    stored = with_roll_key(loans.select("roll_no"), "roll_no", "_key")
+    taken = present_keys(stored, "_key", firsts, "_key")
+    winners = firsts.join(taken, "_key", "left_anti").select(
         "seq", F.lit(True).alias("_first"))
     return reqs.join(winners, "seq", "left").withColumn(
         "error", F.coalesce(F.col("error"),
@@ -218,19 +220,20 @@ def return_loans(loans: DataFrame, return_requests: DataFrame, stage: Stage = _i
     """Mark loans returned at each request's receipt time.
 
     Every request naming a stored loan succeeds (even a repeated return); the
-    stored time is that of the request with the greatest ``seq``. The loans
-    table is joined once, against one pre-aggregated row per requested id.
+    stored time is that of the request with the greatest ``seq``. Requests
+    are first reduced to one row per named id; the loans table is then only
+    scanned, past that small table (broadcast when its counted size allows),
+    once to find which ids exist and once to write the new return times.
     Outcomes carry ``returned_date`` printed in UTC.
     """
-    parsed = parse_return_requests(return_requests)
+    parsed = stage(parse_return_requests(return_requests))
     per_id = parsed.filter(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
         F.max_by("ts", "seq").alias("_last_ts"))
-    joined = stage(loans.join(per_id, loans["id"] == per_id["loan_id"], "full_outer"))
+    found = stage(present_keys(loans, "id", per_id, "loan_id")).withColumn("_found", F.lit(True))
+    last = sized_for_broadcast(per_id)
     cols = [f.name for f in LOANS.fields if f.name != "returned_date"]
-    new_loans = joined.filter(F.col("id").isNotNull()).select(
+    new_loans = loans.join(last, loans["id"] == last["loan_id"], "left").select(
         *cols, F.coalesce(F.col("_last_ts"), F.col("returned_date")).alias("returned_date"))
-    found = joined.filter(F.col("id").isNotNull() & F.col("loan_id").isNotNull()) \
-        .select("loan_id", F.lit(True).alias("_found"))
     decided = parsed.join(found, "loan_id", "left").withColumn(
         "error", return_error(F.col("_found")))
     outcomes = decided.select(

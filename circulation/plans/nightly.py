@@ -46,14 +46,13 @@ def daily_batches(books: DataFrame, loans: DataFrame, log: DataFrame, stage=None
         cols.update(vals)
         return df.select(day.alias("batch_date"), *[v.alias(k) for k, v in cols.items()])
 
-    success_seq = res.outcomes.filter(F.col("status") == "success").select("seq")
     open_at_start = loans.filter(F.col("returned_date").isNull()).select("id") \
         .unionByName(res.created_loans.select("id"))
     closings = res.returns.groupBy("id").agg(F.min("_pos").alias("_first")) \
         .join(open_at_start, "id", "left_semi")
     deltas = [
-        delta(res.positions, _day("_pos"), requests=one),
-        delta(res.positions.join(success_seq, "seq", "left_semi"), _day("_pos"), successes=one),
+        delta(res.decisions, _day("_pos"), requests=one),
+        delta(res.decisions.filter(F.col("error").isNull()), _day("_pos"), successes=one),
         delta(res.added_books, _day("_created"), books=one, added=one),
         delta(res.deletions, _day("_deleted"), books=-one),
         delta(res.created_loans, _day("_created"), loans=one, open=one),

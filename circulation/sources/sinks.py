@@ -59,3 +59,35 @@ def complete_folders(spark: SparkSession, root: str, prefix: str = "batch=") ->
             if fs.exists(status.getPath().suffix(f"/{MARKER}/_SUCCESS")):
                 names.append(name)
     return [f"{root.rstrip('/')}/{n}" for n in sorted(names)]
+
+
+class Scratch:
+    """Folders for the intermediate tables of one job, removed when it ends.
+
+    ``materialize`` writes a frame as Parquet and reads it back: the frame is
+    computed once however many outputs use it, and its lineage is cut, so a
+    lost executor recomputes from the written files. Only the folder this
+    object created is removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._count = 0
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self._count:04d}"
+        self._count += 1
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        if self._count and path_exists(self.spark, self.root):
+            fs, hpath = _fs(self.spark, self.root)
+            fs.delete(hpath, True)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()

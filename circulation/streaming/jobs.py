@@ -35,10 +35,6 @@ def read_log_stream(spark: SparkSession, folder: str, schema, file_glob: str | N
     return reader.parquet(folder)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -55,10 +51,10 @@ def stream_commands(spark: SparkSession, stream: DataFrame, books: DataFrame, lo
             "last_book_id": changes.greatest_id(books),
             "last_loan_id": changes.greatest_id(loans)}
 
-    def step(tables, requests, marker):
+    def step(tables, requests, marker, materialize):
         result = commands.apply_commands(
             tables["books"], tables["loans"], requests, marker["last_book_id"],
-            marker["last_loan_id"], stage=_checkpoint)
+            marker["last_loan_id"], stage=materialize)
         ids = result.last_ids.first().asDict()
         return {"books": result.books, "loans": result.loans,
                 "outcomes": result.outcomes}, ids
@@ -77,8 +73,8 @@ def stream_returns(spark: SparkSession, stream: DataFrame, loans: DataFrame, tar
     def initial():
         return {"loans": loans}, {}
 
-    def step(tables, requests, marker):
-        new_loans, outcomes = changes.return_loans(tables["loans"], requests, stage=_checkpoint)
+    def step(tables, requests, marker, materialize):
+        new_loans, outcomes = changes.return_loans(tables["loans"], requests, stage=materialize)
         return {"loans": new_loans, "outcomes": outcomes}, {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -95,9 +91,9 @@ def stream_loan_requests(spark: SparkSession, stream: DataFrame, loans: DataFram
     def initial():
         return {"loans": loans}, {"last_loan_id": changes.greatest_id(loans)}
 
-    def step(tables, requests, marker):
+    def step(tables, requests, marker, materialize):
         new_loans, outcomes = changes.add_loans(
-            tables["loans"], requests, marker["last_loan_id"], stage=_checkpoint)
+            tables["loans"], requests, marker["last_loan_id"], stage=materialize)
         accepted = outcomes.agg(F.max("id")).first()[0]
         last = max(int(marker["last_loan_id"]), int(accepted or 0))
         return {"loans": new_loans, "outcomes": outcomes}, {"last_loan_id": last}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation.operators.requests import distinct_requests
-from circulation.sources.sinks import complete_folders, mark_complete, read_marker
+from circulation.sources.sinks import Scratch, complete_folders, mark_complete, read_marker
 
 PREFIX = "batch="
 
@@ -65,7 +65,7 @@ def new_requests(spark: SparkSession, batch: DataFrame, earlier: list[str]) -> D
     return reqs.join(seen, "seq", "left_anti")
 
 
-Step = Callable[[dict, DataFrame, dict], tuple[dict, dict]]
+Step = Callable[[dict, DataFrame, dict, Callable[[DataFrame], DataFrame]], tuple[dict, dict]]
 
 
 def run_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
@@ -73,8 +73,10 @@ def run_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     """Apply ``step`` to the state left by the newest complete earlier batch.
 
     ``initial()`` gives ``(tables, marker)`` before the first batch;
-    ``step(tables, requests, marker)`` returns ``(new_tables, new_marker)``,
-    where ``new_tables`` must include ``outcomes``.
+    ``step(tables, requests, marker, materialize)`` returns
+    ``(new_tables, new_marker)``, where ``new_tables`` must include
+    ``outcomes``; ``materialize`` writes an intermediate frame to a scratch
+    folder of this batch, removed once the batch folder is written.
     """
     earlier = earlier_folders(spark, root, batch_id)
     if earlier:
@@ -83,11 +85,12 @@ def run_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
         tables = {name: spark.read.parquet(f"{last}/{name}") for name in marker["tables"].split(",")}
     else:
         tables, marker = initial()
-    requests = new_requests(spark, batch, earlier)
-    new_tables, new_marker = step(tables, requests, marker)
     folder = batch_folder(root, batch_id)
-    for name, df in new_tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    with Scratch(spark, f"{folder}-scratch") as tmp:
+        requests = tmp.materialize(new_requests(spark, batch, earlier))
+        new_tables, new_marker = step(tables, requests, marker, tmp.materialize)
+        for name, df in new_tables.items():
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
     kept = ",".join(n for n in new_tables if n != "outcomes")
     mark_complete(spark, folder, dict(new_marker, tables=kept, batch_id=batch_id))
     return folder

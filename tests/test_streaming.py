@@ -80,7 +80,7 @@ def test_batch_processed_twice_gives_same_folder(spark, tables, tmp_path):
     def initial():
         return {"loans": tables.all_loans}, {}
 
-    def step(t, requests, marker):
+    def step(t, requests, marker, materialize):
         new_loans, outcomes = changes.return_loans(t["loans"], requests)
         return {"loans": new_loans, "outcomes": outcomes}, {}
 
