@@ -166,7 +166,12 @@ def borrow_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fuzzy_title_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalogue title each distinct loan title most likely means."""
+    """The catalogue title each distinct loan title most likely means, written out."""
     from circulation.plans import matching
+    from circulation.sources.sinks import Scratch
+
     t = Tables(spark, tables_dir)
-    return matching.match_titles(t.books, t.all_loans)
+    folder = new_folder(spark, "title_matches")
+    with Scratch(spark, f"{folder}-scratch") as tmp:
+        write_table(matching.match_titles(t.books, t.all_loans, stage=tmp.materialize), folder)
+    return spark.read.parquet(folder)

@@ -213,7 +213,8 @@ def run_daily_command_batches(spark: SparkSession, tables_dir: str,
         res.decisions.select(
             "seq", "op", "id", changes.status_of(F.col("error")).alias("status"),
             F.col("error").alias("message"), F.col("_pos.day").alias("batch_date")) \
-            .write.partitionBy("batch_date").parquet(f"{folder}/outcomes")
+            .repartition("batch_date").write.partitionBy("batch_date") \
+            .parquet(f"{folder}/outcomes")
         write_table(summary, f"{folder}/summary")
         write_table(res.books, f"{folder}/books")
         write_table(res.loans, f"{folder}/loans")

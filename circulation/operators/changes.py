@@ -168,7 +168,9 @@ def add_loans(loans: DataFrame, loan_requests: DataFrame, last_id=None,
     """
     if last_id is None:
         last_id = greatest_id(loans)
-    decided = decide_loan_requests(loans, loan_requests)
+    # Numbering reads its input twice; the decisions (which scan every stored
+    # roll number) are materialized first so that scan runs once.
+    decided = stage(decide_loan_requests(loans, loan_requests))
     numbered = stage(assign_ids(decided, F.col("error").isNull(), last_id))
     cols = [f.name for f in LOANS.fields]
     return loans.select(*cols).unionByName(new_loan_rows(numbered)), _outcomes(numbered)

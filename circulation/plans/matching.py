@@ -3,7 +3,8 @@
 1. Every distinct loan title is keyed (NFKC, case folding, spaces
    collapsed); a catalogue title with the same key is an exact match.
 2. Other keys are compared by banded MinHash over character trigrams: each
-   key gets ``bands x rows`` min-hashes (JVM array expressions), and two keys
+   key gets ``bands x rows`` min-hashes (a small vectorized pandas UDF; NumPy
+   over the trigram code points), and two keys
    become candidates when all ``rows`` hashes of some band agree. A pair
    with trigram Jaccard similarity ``s`` is found with probability
    ``1 - (1 - s^rows)^bands``: near-certain for a few typos, rare for titles
@@ -21,13 +22,22 @@ loans costs one row. Keys shorter than three characters only match exactly.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from circulation.functions.textkeys import with_title_key
 
 _PRIME = 2_147_483_647  # modulus of the universal hash family
 
+# Executors get the signature function by value: they need NumPy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _coefficients(count: int, seed: int) -> list[tuple[int, int]]:
     import random
@@ -36,68 +46,85 @@ def _coefficients(count: int, seed: int) -> list[tuple[int, int]]:
     return [(rnd.randrange(1, _PRIME), rnd.randrange(0, _PRIME)) for _ in range(count)]
 
 
-def _universal_hash(a: int, b: int):
-    return lambda x: F.pmod(x * F.lit(a) + F.lit(b), F.lit(_PRIME))
+def _signature_udf(count: int, seed: int):
+    coefficients = np.array(_coefficients(count, seed), dtype=np.int64)
+    a, b = coefficients[:, :1], coefficients[:, 1:]
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def signature(keys: pd.Series) -> pd.Series:
+        out = []
+        for key in keys:
+            if key is None:
+                out.append(None)
+                continue
+            points = np.frombuffer(f"  {key}  ".encode("utf-32-le"), dtype=np.uint32)
+            points = points.astype(np.int64)
+            grams = np.unique((points[:-2] << 42) | (points[1:-1] << 21) | points[2:]) % _PRIME
+            out.append(((a * grams[None, :] + b) % _PRIME).min(axis=1))
+        return pd.Series(out)
+
+    return signature
 
 
 def _band_keys(titles: DataFrame, key: str, bands: int, rows: int, seed: int) -> DataFrame:
     """One row per (title, band) with the band's hash; ``titles`` keeps its columns."""
-    padded = F.concat(F.lit("  "), F.col(key), F.lit("  "))
-    grams = F.transform(F.sequence(F.lit(1), F.char_length(padded) - 2),
-                        lambda i: F.substring(padded, i, 3))
-    hashed = titles.withColumn("_g", F.array_distinct(
-        F.transform(grams, lambda g: F.pmod(F.xxhash64(g), F.lit(_PRIME)))))
-    mins = [F.array_min(F.transform(F.col("_g"), _universal_hash(a, b)))
-            for a, b in _coefficients(bands * rows, seed)]
+    signature = _signature_udf(bands * rows, seed)(F.col(key))
     band_hash = F.array(*[
-        F.struct(F.lit(i).alias("band"), F.xxhash64(*mins[i * rows:(i + 1) * rows]).alias("bucket"))
+        F.struct(F.lit(i).alias("band"),
+                 F.xxhash64(F.slice(F.col("_sig"), i * rows + 1, rows)).alias("bucket"))
         for i in range(bands)])
-    return hashed.select("*", F.explode(band_hash).alias("_b")).select(
+    return titles.withColumn("_sig", signature).select(
+        *titles.columns, F.explode(band_hash).alias("_b")).select(
         *titles.columns, F.col("_b.band").alias("band"), F.col("_b.bucket").alias("bucket"))
 
 
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
 def match_titles(books: DataFrame, loans: DataFrame, max_edits: int = 2,
-                 bands: int = 12, rows: int = 3, seed: int = 7) -> DataFrame:
+                 bands: int = 20, rows: int = 6, seed: int = 7, stage=_identity) -> DataFrame:
     """Per distinct loan title: the catalogue title it most likely means.
 
     Columns: book_title, loans (rows with that title), matched_title,
     book_id (smallest id carrying it), method ('exact', 'fuzzy' or NULL when
     nothing is close enough) and edit_distance between the title keys.
+    ``stage`` may materialize the two frames read twice: the catalogue keys
+    and the loan titles with their exact matches.
     """
     catalogue = with_title_key(
         books.groupBy("title").agg(F.min("id").alias("book_id")), "title", "_key")
-    by_key = catalogue.groupBy("_key").agg(
+    by_key = stage(catalogue.groupBy("_key").agg(
         F.min_by(F.struct("title", "book_id"), "book_id").alias("_best")).select(
-        "_key", F.col("_best.title").alias("r_title"), F.col("_best.book_id").alias("r_id"))
+        "_key", F.col("_best.title").alias("r_title"), F.col("_best.book_id").alias("r_id")))
     wanted = with_title_key(
         loans.groupBy(F.col("book_title").alias("title")).agg(F.count(F.lit(1)).alias("loans")),
         "title", "_key")
-    exact = wanted.join(by_key, "_key", "inner").select(
-        F.col("title").alias("book_title"), "loans", F.col("r_title").alias("matched_title"),
-        F.col("r_id").alias("book_id"), F.lit("exact").alias("method"),
-        F.lit(0).alias("edit_distance"))
-    rest = wanted.join(by_key, "_key", "left_anti")
+    keyed = stage(wanted.join(by_key, "_key", "left"))
 
     long_enough = F.char_length(F.col("_key")) >= 3
-    left = _band_keys(rest.filter(long_enough).select(
-        F.col("title").alias("l_title"), "loans", "_key"), "_key", bands, rows, seed) \
-        .withColumnRenamed("_key", "l_key")
-    right = _band_keys(by_key.filter(long_enough), "_key", bands, rows, seed) \
-        .withColumnRenamed("_key", "r_key")
+    rest = keyed.filter(F.col("r_title").isNull() & long_enough).select(
+        F.col("title").alias("l_title"), F.col("_key").alias("l_key"))
+    left = _band_keys(rest, "l_key", bands, rows, seed)
+    right = _band_keys(by_key.filter(long_enough).withColumnRenamed("_key", "r_key"),
+                       "r_key", bands, rows, seed)
     pairs = left.join(right, ["band", "bucket"]).select(
-        "l_title", "loans", "l_key", "r_key", "r_title", "r_id").dropDuplicates(["l_title", "r_key"])
+        "l_title", "l_key", "r_key", "r_title", "r_id").dropDuplicates(["l_title", "r_key"])
     digits = F.regexp_replace("l_key", "[^0-9]", "") == F.regexp_replace("r_key", "[^0-9]", "")
-    scored = pairs.filter(digits).withColumn("edit_distance", F.levenshtein("l_key", "r_key")).filter(
-        F.col("edit_distance") <= F.when(F.char_length("l_key") < 10, F.lit(1))
+    scored = pairs.filter(digits).withColumn("f_dist", F.levenshtein("l_key", "r_key")).filter(
+        F.col("f_dist") <= F.when(F.char_length("l_key") < 10, F.lit(1))
         .otherwise(F.lit(max_edits)))
-    best = Window.partitionBy("l_title").orderBy("edit_distance", "r_id")
+    best = Window.partitionBy("l_title").orderBy("f_dist", "r_id")
     fuzzy = scored.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == 1) \
-        .select(F.col("l_title").alias("book_title"), "loans",
-                F.col("r_title").alias("matched_title"), F.col("r_id").alias("book_id"),
-                F.lit("fuzzy").alias("method"), "edit_distance")
-    unmatched = rest.select(F.col("title").alias("book_title"), "loans") \
-        .join(fuzzy.select("book_title"), "book_title", "left_anti").select(
-            "book_title", "loans", F.lit(None).cast("string").alias("matched_title"),
-            F.lit(None).cast("long").alias("book_id"), F.lit(None).cast("string").alias("method"),
-            F.lit(None).cast("int").alias("edit_distance"))
-    return exact.unionByName(fuzzy).unionByName(unmatched)
+        .select("l_title", F.col("r_title").alias("f_title"), F.col("r_id").alias("f_id"),
+                "f_dist")
+
+    exact = F.col("r_title").isNotNull()
+    joined = keyed.join(fuzzy, keyed["title"] == fuzzy["l_title"], "left")
+    return joined.select(
+        F.col("title").alias("book_title"), "loans",
+        F.coalesce("r_title", "f_title").alias("matched_title"),
+        F.coalesce("r_id", "f_id").alias("book_id"),
+        F.when(exact, F.lit("exact")).when(F.col("f_title").isNotNull(), F.lit("fuzzy"))
+        .alias("method"),
+        F.when(exact, F.lit(0)).otherwise(F.col("f_dist")).alias("edit_distance"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulation.operators import commands as cmd
-from circulation.operators.changes import greatest_id
 
 
 def _day(pos: str) -> F.Column:
@@ -28,11 +27,11 @@ def daily_batches(books: DataFrame, loans: DataFrame, log: DataFrame, stage=None
     least one request: batch_date, requests, successes, books, loans,
     open_loans (after that night) and the greatest book and loan ids used.
     """
-    last_book, last_loan = greatest_id(books), greatest_id(loans)
-    base = books.select(F.count(F.lit(1)).alias("n")).first()["n"], \
-        loans.agg(F.count(F.lit(1)).alias("n"),
-                  F.count_if(F.col("returned_date").isNull()).alias("o")).first()
-    n_books, (n_loans, n_open) = base[0], (base[1]["n"], base[1]["o"])
+    b = books.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
+    lo = loans.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m"),
+                   F.count_if(F.col("returned_date").isNull()).alias("o")).first()
+    n_books, last_book = b["n"], int(b["m"] or 0)
+    n_loans, last_loan, n_open = lo["n"], int(lo["m"] or 0), lo["o"]
     kwargs = {"position": cmd.day_position}
     if stage is not None:
         kwargs["stage"] = stage
