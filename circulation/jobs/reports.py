@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circulation.jobs.common import LOG_END, SNAPSHOT_AS_OF, Tables, as_of_column
+from circulation import schemas
+from circulation.jobs.common import SNAPSHOT_AS_OF, Tables, as_of_column
 from circulation.plans import reports
+from circulation.session import new_folder
+from circulation.sources.sinks import write_table
 
 
 def due_report(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
@@ -42,5 +45,11 @@ def display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upgrade_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loans of both schemas as one table in the current schema."""
-    return Tables(spark, tables_dir).all_loans
+    """Loans of both schemas written as one table in the current schema.
+
+    Both the current and the older files are read with the current schema,
+    so older rows come back with a NULL return time (open loans).
+    """
+    folder = new_folder(spark, "loans_upgraded")
+    write_table(Tables(spark, tables_dir).all_loans, folder)
+    return spark.read.schema(schemas.LOANS).parquet(folder)

@@ -6,7 +6,7 @@ or a lookup; none filters rows beyond what the screen shows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulation.functions import timecalc as tc
@@ -73,16 +73,11 @@ def book_page(books: DataFrame, page: int, size: int = 100) -> DataFrame:
     first = (page - 1) * size
     top = books.select("id", "title").orderBy(F.desc("id")).limit(page * size)
     ranked = top.select(
-        F.row_number().over(_desc_id_window()).cast("long").alias("position"),
+        F.row_number().over(Window.orderBy(F.desc("id"))).cast("long").alias("position"),
         "id", F.col("title").alias("label"))
     return ranked.filter(F.col("position") > first)
 
 
-def _desc_id_window():
-    from pyspark.sql import Window
-    return Window.orderBy(F.desc("id"))
-
-
 def display_labels(books: DataFrame, loans: DataFrame) -> DataFrame:
     """Label of every book (its title) and every loan (``name - book_title``)."""
     return books.select(F.lit("book").alias("kind"), "id", F.col("title").alias("label")) \

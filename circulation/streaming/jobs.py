@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from circulation import schemas
 from circulation.operators import changes, commands
-from circulation.operators.requests import distinct_requests
 from circulation.session import use_utc
 from circulation.sources.sinks import mark_complete
 from circulation.streaming import state

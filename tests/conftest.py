@@ -1,15 +1,14 @@
 import os
-import sys
 import tempfile
 import time
 
 import pytest
 
+from circulation.session import build_session
+
+# Spark returns timestamps in the Python process's zone; the tests compare UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from circulation.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +17,7 @@ def spark():
     session = build_session(
         "local[4]", app_name="circulation-tests", shuffle_partitions=4,
         extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-               "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
-               "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+               "spark.driver.extraJavaOptions": "-Duser.timezone=UTC"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -2,7 +2,6 @@
 repeated copies in later batches, a batch run twice, and a restart."""
 
 import os
-import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
