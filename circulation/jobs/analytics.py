@@ -70,8 +70,14 @@ def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 def validate_loans_table(spark: SparkSession, tables_dir: str,
                          as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Constraint and time-anomaly violations of stored loans, written out."""
-    violations = quality.validate_loans(Tables(spark, tables_dir).all_loans, as_of_column(as_of))
-    return _written(spark, "loan_violations", violations)
+    from circulation.sources.sinks import Scratch
+
+    folder = new_folder(spark, "loan_violations")
+    with Scratch(spark, f"{folder}-scratch") as tmp:
+        violations = quality.validate_loans(Tables(spark, tables_dir).all_loans,
+                                            as_of_column(as_of), stage=tmp.materialize)
+        write_table(violations, folder)
+    return spark.read.parquet(folder)
 
 
 def validate_books_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +162,13 @@ def approx_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-return probability of every open loan, learned from returned loans."""
     from circulation.plans import models
-    return models.late_return_scores(Tables(spark, tables_dir).all_loans)
+    from circulation.sources.sinks import Scratch
+
+    folder = new_folder(spark, "late_return_scores")
+    with Scratch(spark, f"{folder}-scratch") as tmp:
+        write_table(models.late_return_scores(Tables(spark, tables_dir).all_loans,
+                                              stage=tmp.materialize), folder)
+    return spark.read.parquet(folder)
 
 
 def borrow_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

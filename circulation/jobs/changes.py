@@ -166,7 +166,11 @@ def books_after_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_roll_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holder of each student number a new-loan request was refused for."""
     t = Tables(spark, tables_dir)
-    return changes.duplicate_roll_owners(t.all_loans, t.loan_requests)
+    folder = new_folder(spark, "duplicate_roll_owners")
+    with _scratch(spark, folder) as tmp:
+        write_table(changes.duplicate_roll_owners(t.all_loans, t.loan_requests,
+                                                  stage=tmp.materialize), folder)
+    return spark.read.parquet(folder)
 
 
 def apply_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,6 +194,18 @@ def request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.groupBy("op", "status", "message").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def overdue_notices_after_commands(spark: SparkSession, tables_dir: str,
+                                   as_of: str = LOG_END) -> DataFrame:
+    """Reminder list after the nightly refresh: apply the request log, then list
+    the loans still out and at least a whole day past due at ``as_of``."""
+    from circulation.plans import activity
+
+    folder = run_apply_commands(spark, tables_dir)
+    loans = _read(spark, folder, "loans", schemas.LOANS)
+    write_table(activity.overdue_notices(loans, as_of_column(as_of)), f"{folder}/overdue_notices")
+    return spark.read.parquet(f"{folder}/overdue_notices")
+
+
 def due_report_after_commands(spark: SparkSession, tables_dir: str,
                               as_of: str = LOG_END) -> DataFrame:
     """Nightly refresh: apply the log, write the tables, then the due report."""

@@ -192,11 +192,16 @@ def roll_holders(loans: DataFrame, numbered: DataFrame) -> DataFrame:
     return stored.unionByName(accepted)
 
 
-def duplicate_roll_owners(loans: DataFrame, loan_requests: DataFrame) -> DataFrame:
-    """For each request rejected as a duplicate roll number, who holds it."""
+def duplicate_roll_owners(loans: DataFrame, loan_requests: DataFrame,
+                          stage: Stage = _identity) -> DataFrame:
+    """For each request rejected as a duplicate roll number, who holds it.
+
+    The decisions and their ids are those of ``add_loans``; ``stage`` may
+    materialize them, as both the rejected requests and the holders read them.
+    """
     last_id = greatest_id(loans)
-    numbered = assign_ids(decide_loan_requests(loans, loan_requests),
-                          F.col("error").isNull(), last_id)
+    decided = stage(decide_loan_requests(loans, loan_requests))
+    numbered = stage(assign_ids(decided, F.col("error").isNull(), last_id))
     rejected = with_roll_key(
         numbered.filter(F.col("error") == F.lit(forms.DUPLICATE_ROLL))
         .select("seq", "roll_no"), "roll_no", "_key")

@@ -71,13 +71,15 @@ def fit_late_model(loans: DataFrame) -> PipelineModel:
     return late_return_pipeline().fit(training_rows(loans))
 
 
-def late_return_scores(loans: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+def late_return_scores(loans: DataFrame, model: PipelineModel | None = None,
+                       stage=lambda df: df) -> DataFrame:
     """Probability that each open loan comes back after its due time.
 
     The model is fitted on the returned loans of the same table unless one is
-    given. One row per open loan.
+    given. One row per open loan. ``stage`` may materialize the features,
+    which both fitting and scoring read.
     """
-    features = loan_features(loans)
+    features = stage(loan_features(loans))
     model = model or late_return_pipeline().fit(
         features.filter(F.col("returned_date").isNotNull()
                         & (F.col("returned_date") >= F.col("borrowed_book")))

@@ -28,13 +28,18 @@ def _duplicate_ids(table: DataFrame) -> DataFrame:
         .filter(F.col("_n") > 1).select("id", F.lit("duplicate id").alias("rule"))
 
 
-def validate_loans(loans: DataFrame, as_of: Column) -> DataFrame:
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
+def validate_loans(loans: DataFrame, as_of: Column, stage=_identity) -> DataFrame:
     """Every (id, rule) a stored loan breaks.
 
     Rules: missing value, too long, duplicate id, duplicate roll_no (roll key
     shared with another row), returned before borrowed, returned after
     ``as_of``. Duplicates are found by counting per key and joining the keys
-    with more than one row back, never by pairing rows.
+    with more than one row back, never by pairing rows. ``stage`` may
+    materialize the keyed roll numbers, which both steps read.
     """
     rules = [
         ("missing value", F.col("id").isNull() | F.col("name").isNull()
@@ -45,8 +50,8 @@ def validate_loans(loans: DataFrame, as_of: Column) -> DataFrame:
             F.col("returned_date") < F.col("borrowed_book"), F.lit(False))),
         ("returned after as_of", F.coalesce(F.col("returned_date") > as_of, F.lit(False))),
     ]
-    keyed = with_roll_key(loans.filter(F.col("roll_no").isNotNull()).select("id", "roll_no"),
-                          "roll_no", "_key")
+    keyed = stage(with_roll_key(
+        loans.filter(F.col("roll_no").isNotNull()).select("id", "roll_no"), "roll_no", "_key"))
     shared = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     dup_roll = keyed.join(shared.select("_key"), "_key", "left_semi").select(
         "id", F.lit("duplicate roll_no").alias("rule"))

@@ -135,3 +135,27 @@ def test_daily_batches_match_nightly_model(spark, folder):
     summary, _ = daily_batches(t.books, t.all_loans, t.commands)
     got = {r["batch_date"]: tuple(r)[1:] for r in summary.collect()}
     assert got == expected
+
+
+def test_overdue_notices_after_commands_match_model(spark, folder):
+    import datetime as dt
+
+    from circulation.functions.timecalc import instant
+    from circulation.plans import activity
+
+    t = Tables(spark, folder)
+    lib, _ = model.run_commands(
+        _rows(folder, "books"), _stored_loans(folder), _rows(folder, "commands"))
+    as_of = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    day = dt.timedelta(days=1)
+    expected = {}
+    for loan in lib.loans.values():
+        if loan["returned_date"] is not None:
+            continue
+        due = model.to_utc(loan["borrowed_book"]) + 7 * day
+        if as_of - due >= day:
+            expected[loan["id"]] = (due, (as_of - due) // day)
+    result = commands.apply_commands(t.books, t.all_loans, t.commands)
+    got = {r["id"]: (model.to_utc(r["due_date"]), r["days_overdue"])
+           for r in activity.overdue_notices(result.loans, instant("2026-10-01 00:00:00")).collect()}
+    assert got == expected
