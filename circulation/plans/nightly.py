@@ -79,3 +79,39 @@ def nightly_batch(books: DataFrame, loans: DataFrame, day_log: DataFrame,
                   last_book_id: int, last_loan_id: int) -> cmd.CommandResult:
     """One night: apply one day's requests to the previous night's tables."""
     return cmd.apply_commands(books, loans, day_log, last_book_id, last_loan_id)
+
+
+def replay_nights(books: DataFrame, loans: DataFrame, log: DataFrame, root: str,
+                  days: list | None = None) -> list[str]:
+    """Run the nightly job day after day, one complete folder per day.
+
+    Night ``d`` reads the tables written by night ``d - 1`` (the stored tables
+    for the first), applies that day's requests, and writes
+    ``<root>/batch_date=<d>/`` with ``books``, ``loans``, ``outcomes`` and a
+    marker holding the greatest ids. Writing each night before the next keeps
+    every plan one night deep; a rerun of a night rewrites its own folder from
+    the same input. Returns the folders in date order.
+    """
+    from circulation.sources.sinks import mark_complete, read_marker
+
+    spark = log.sparkSession
+    day_of = F.to_date("ts")
+    if days is None:
+        days = sorted(r[0] for r in log.select(day_of.alias("d")).distinct().collect())
+    b = books.agg(F.max("id").alias("m")).first()["m"]
+    lo = loans.agg(F.max("id").alias("m")).first()["m"]
+    last_book, last_loan = int(b or 0), int(lo or 0)
+    folders = []
+    for day in days:
+        folder = f"{root.rstrip('/')}/batch_date={day.isoformat()}"
+        res = nightly_batch(books, loans, log.filter(day_of == F.lit(day)), last_book, last_loan)
+        for name, df in (("outcomes", res.outcomes), ("books", res.books), ("loans", res.loans)):
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        ids = res.last_ids.first().asDict()
+        mark_complete(spark, folder, ids)
+        marker = read_marker(spark, folder)
+        last_book, last_loan = int(marker["last_book_id"]), int(marker["last_loan_id"])
+        books = spark.read.schema(books.schema).parquet(f"{folder}/books")
+        loans = spark.read.schema(loans.schema).parquet(f"{folder}/loans")
+        folders.append(folder)
+    return folders

@@ -159,3 +159,23 @@ def test_overdue_notices_after_commands_match_model(spark, folder):
     got = {r["id"]: (model.to_utc(r["due_date"]), r["days_overdue"])
            for r in activity.overdue_notices(result.loans, instant("2026-10-01 00:00:00")).collect()}
     assert got == expected
+
+
+def test_one_night_at_a_time_equals_the_replay(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from circulation.plans.nightly import daily_batches, replay_nights
+
+    folder = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, folder)
+    log = t.commands
+    days = sorted(r[0] for r in log.select(F.to_date("ts")).distinct().collect())[:4]
+    folders = replay_nights(t.books, t.all_loans, log, str(tmp_path / "nights"), days)
+    assert len(folders) == 4
+    last = folders[-1]
+    books = spark.read.parquet(f"{last}/books")
+    loans = spark.read.parquet(f"{last}/loans")
+    replay_log = log.filter(F.to_date("ts") <= F.lit(days[-1]))
+    _, replay = daily_batches(t.books, t.all_loans, replay_log)
+    assert sorted(map(tuple, books.collect())) == sorted(map(tuple, replay.books.collect()))
+    assert sorted(map(tuple, loans.collect())) == sorted(map(tuple, replay.loans.collect()))

@@ -127,3 +127,38 @@ def test_dedupe_and_volume_streams(spark, tables, data_root, tmp_path):
         F.window("ts", "1 hour").start.alias("window_start"), "op").agg(
         F.count(F.lit(1)).alias("requests"))
     assert rows(got.collect()) == rows(expected.collect())
+
+
+def test_deleted_newest_id_is_not_reused_in_a_later_batch(spark, tmp_path):
+    import datetime as dt
+    import decimal
+
+    utc = dt.timezone.utc
+    books = spark.createDataFrame(
+        [(1, "Maps", "A", decimal.Decimal("1.00")), (2, "Rivers", "B", decimal.Decimal("2.00"))],
+        schemas.BOOKS)
+    loans = spark.createDataFrame([], schemas.LOANS)
+    when = dt.datetime(2026, 7, 1, tzinfo=utc)
+
+    def command(seq, op, book_id=None, title=None, author=None, price=None):
+        return (seq, when, op, None, None, None, None, book_id, title, author, price)
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    arrow_schema = pa.schema([
+        ("seq", pa.int64()), ("ts", pa.timestamp("us", tz="UTC")), ("op", pa.string()),
+        ("name", pa.string()), ("roll_no", pa.string()), ("book_title", pa.string()),
+        ("record_id", pa.string()), ("book_id", pa.int64()), ("title", pa.string()),
+        ("author", pa.string()), ("price", pa.string())])
+    for i, row in enumerate([command(1, "delete_book", book_id=2),
+                             command(2, "add_book", title="Atlas", author="C", price="3")]):
+        table = pa.Table.from_pylist([dict(zip(arrow_schema.names, row))], schema=arrow_schema)
+        pq.write_table(table, inbox / f"part-{i:03d}.parquet")
+    root = str(tmp_path / "state")
+    stream = sj.read_log_stream(spark, str(inbox), schemas.COMMANDS, files_per_batch=1)
+    _run(sj.stream_commands(spark, stream, books, loans, root, str(tmp_path / "ck")))
+    assert len(state.complete_folders(spark, root)) == 2
+    outcomes = {r["seq"]: (r["id"], r["status"]) for r in sj.read_state_outcomes(spark, root).collect()}
+    assert outcomes == {1: (2, "success"), 2: (3, "success")}
+    ids = sorted(r["id"] for r in sj.read_state_table(spark, root, "books").collect())
+    assert ids == [1, 3]
