@@ -97,6 +97,7 @@ def replay_nights(books: DataFrame, loans: DataFrame, log: DataFrame, root: str,
     spark = log.sparkSession
     day_of = F.to_date("ts")
     if days is None:
+        # One value per calendar day of the log: bounded by the calendar, not the data.
         days = sorted(r[0] for r in log.select(day_of.alias("d")).distinct().collect())
     b = books.agg(F.max("id").alias("m")).first()["m"]
     lo = loans.agg(F.max("id").alias("m")).first()["m"]

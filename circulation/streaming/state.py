@@ -48,20 +48,26 @@ def read_outcomes(spark: SparkSession, root: str, schema=None) -> DataFrame | No
     return reader.parquet(*[f"{f}/outcomes" for f in folders])
 
 
-def new_requests(spark: SparkSession, batch: DataFrame, earlier: list[str]) -> DataFrame:
+def new_requests(spark: SparkSession, batch: DataFrame, earlier: list[str],
+                 answered_max: int | None) -> DataFrame:
     """Distinct requests of the batch that no earlier folder has answered.
 
-    Only earlier outcomes with ``seq`` at or above the batch's smallest
-    ``seq`` can match, and that filter reaches the Parquet scan.
+    Requests arrive in ``seq`` order, so only rows at or below the greatest
+    ``seq`` answered so far (``answered_max``, carried in the markers) can be
+    repeated copies. Earlier outcomes are read only when such rows exist, and
+    then only the ``seq`` range they span, a filter that reaches the Parquet
+    scan; a stream's usual batch never opens the older folders.
     """
     reqs = distinct_requests(batch)
     if not earlier:
         return reqs
-    low = reqs.agg(F.min("seq")).first()[0]
+    low_high = reqs.filter(F.col("seq") <= F.lit(answered_max)) if answered_max is not None \
+        else reqs
+    low, high = low_high.agg(F.min("seq"), F.max("seq")).first()
     if low is None:
         return reqs
-    seen = spark.read.parquet(*[f"{f}/outcomes" for f in earlier]) \
-        .select("seq").filter(F.col("seq") >= F.lit(low))
+    seen = spark.read.parquet(*[f"{f}/outcomes" for f in earlier]).select("seq") \
+        .filter((F.col("seq") >= F.lit(low)) & (F.col("seq") <= F.lit(high)))
     return reqs.join(seen, "seq", "left_anti")
 
 
@@ -86,11 +92,15 @@ def run_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     else:
         tables, marker = initial()
     folder = batch_folder(root, batch_id)
+    answered_max = marker.get("answered_max") if earlier else None
     with Scratch(spark, f"{folder}-scratch") as tmp:
-        requests = tmp.materialize(new_requests(spark, batch, earlier))
+        requests = tmp.materialize(new_requests(spark, batch, earlier, answered_max))
         new_tables, new_marker = step(tables, requests, marker, tmp.materialize)
         for name, df in new_tables.items():
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        batch_max = requests.agg(F.max("seq")).first()[0]
+    highest = max([v for v in (answered_max, batch_max) if v is not None], default=None)
     kept = ",".join(n for n in new_tables if n != "outcomes")
-    mark_complete(spark, folder, dict(new_marker, tables=kept, batch_id=batch_id))
+    mark_complete(spark, folder, dict(new_marker, tables=kept, batch_id=batch_id,
+                                      answered_max=highest))
     return folder
