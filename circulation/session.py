@@ -82,3 +82,44 @@ def work_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder path under the work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per task: big enough to amortize task start-up, small enough
+# to sort and aggregate in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 << 20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def scale_settings(total_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Partition settings sized to the input.
+
+    Scans split files into ``target_bytes`` pieces. Shuffles start from about
+    one partition per ``target_bytes`` of input (adaptive execution then
+    merges small ones toward the same advisory size), and a partition several
+    times the median and above twice the target counts as skewed and is split.
+    """
+    partitions = max(200, min(MAX_SHUFFLE_PARTITIONS, -(-total_bytes // target_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    }
+
+
+def size_for(spark: SparkSession, tables_dir: str) -> dict:
+    """Measure a tables folder and apply ``scale_settings`` to the session."""
+    settings = scale_settings(input_bytes(spark, tables_dir))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
