@@ -126,14 +126,16 @@ def edit_books(books: DataFrame, edit_requests: DataFrame, stage: Stage = _ident
 # --- loans -----------------------------------------------------------------
 
 def decide_loan_requests(loans: DataFrame, loan_requests: DataFrame,
-                         order: str = "seq", distinct: bool = False) -> DataFrame:
+                         order: str = "seq", distinct: bool = False,
+                         bound: int | None = None) -> DataFrame:
     """Distinct loan requests with ``error`` filled by every check.
 
     A roll number is taken when its roll key equals that of a stored loan or
     of an accepted request earlier in ``order``. Only requests that pass the
     field checks compete, so a rejected request claims nothing: per key, the
     earliest valid request wins unless the key is stored. ``distinct`` says
-    the requests are already one row per ``seq``.
+    the requests are already one row per ``seq``; ``bound``, when known, is
+    an upper bound on their number (it sizes the broadcast of their keys).
     """
     reqs = loan_requests if distinct else distinct_requests(loan_requests)
     reqs = reqs.withColumn("error", forms.loan_form_error())
@@ -143,7 +145,7 @@ def decide_loan_requests(loans: DataFrame, loan_requests: DataFrame,
         "roll_no", "_key")
     firsts = valid.groupBy("_key").agg(F.min_by("seq", order).alias("seq"))
     stored = with_roll_key(loans.select("roll_no"), "roll_no", "_key")
-    taken = present_keys(stored, "_key", firsts, "_key")
+    taken = present_keys(stored, "_key", firsts, "_key", bound=bound)
     winners = firsts.join(taken, "_key", "left_anti").select(
         "seq", F.lit(True).alias("_first"))
     return reqs.join(winners, "seq", "left").withColumn(
@@ -234,10 +236,12 @@ def return_loans(loans: DataFrame, return_requests: DataFrame, stage: Stage = _i
     Outcomes carry ``returned_date`` printed in UTC.
     """
     parsed = stage(parse_return_requests(return_requests))
+    requests = parsed.count()
     per_id = parsed.filter(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
         F.max_by("ts", "seq").alias("_last_ts"))
-    found = stage(present_keys(loans, "id", per_id, "loan_id")).withColumn("_found", F.lit(True))
-    last = sized_for_broadcast(per_id)
+    found = stage(present_keys(loans, "id", per_id, "loan_id", bound=requests)) \
+        .withColumn("_found", F.lit(True))
+    last = sized_for_broadcast(per_id, bound=requests)
     cols = [f.name for f in LOANS.fields if f.name != "returned_date"]
     new_loans = loans.join(last, loans["id"] == last["loan_id"], "left").select(
         *cols, F.coalesce(F.col("_last_ts"), F.col("returned_date")).alias("returned_date"))

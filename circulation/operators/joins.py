@@ -4,7 +4,10 @@ A batch of requests names far fewer keys than a lending table holds. When
 the request side is small, the large table should only be scanned and
 streamed past a broadcast copy of it, never shuffled. The size is checked,
 not assumed: the side is counted, and beyond ``max_rows`` the ordinary
-shuffle join runs instead.
+shuffle join runs instead. A side derived from a set of requests by filters,
+``distinct`` or aggregation never has more rows than those requests, so a
+caller that has counted the requests passes that count as ``bound`` and the
+side needs no count of its own.
 """
 
 from __future__ import annotations
@@ -17,19 +20,25 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def sized_for_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows."""
+def sized_for_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROWS,
+                        bound: int | None = None) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    ``bound`` is a known upper bound on its rows; without one it is counted.
+    """
+    if bound is not None and bound <= max_rows:
+        return F.broadcast(small)
     return F.broadcast(small) if small.count() <= max_rows else small
 
 
 def present_keys(big: DataFrame, big_key: str, keys: DataFrame, key: str,
-                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
+                 max_rows: int = BROADCAST_ROWS, bound: int | None = None) -> DataFrame:
     """The distinct values of ``keys[key]`` that occur as ``big[big_key]``.
 
     Planned as ``big`` joined to the (broadcast, when small) key table, so the
     large table is scanned rather than shuffled; the matches are then made
     distinct, which touches only matched keys.
     """
-    wanted = sized_for_broadcast(keys.select(F.col(key).alias("_k")).distinct(), max_rows)
+    wanted = sized_for_broadcast(keys.select(F.col(key).alias("_k")).distinct(), max_rows, bound)
     return big.select(F.col(big_key).alias("_k")).join(wanted, "_k", "inner") \
         .select(F.col("_k").alias(key)).distinct()
