@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulation.operators import commands as cmd
+from circulation.operators.joins import sized_for_broadcast
 
 
 def _day(pos: str) -> F.Column:
@@ -45,10 +46,13 @@ def daily_batches(books: DataFrame, loans: DataFrame, log: DataFrame, stage=None
         cols.update(vals)
         return df.select(day.alias("batch_date"), *[v.alias(k) for k, v in cols.items()])
 
-    open_at_start = loans.filter(F.col("returned_date").isNull()).select("id") \
-        .unionByName(res.created_loans.select("id"))
-    closings = res.returns.groupBy("id").agg(F.min("_pos").alias("_first")) \
-        .join(open_at_start, "id", "left_semi")
+    # A loan closes at its first successful return if it was open: stored
+    # open loans are streamed past the (request-sized) first returns.
+    requests = res.decisions.count()
+    first_returns = res.returns.groupBy("id").agg(F.min("_pos").alias("_first"))
+    closings = loans.filter(F.col("returned_date").isNull()).select("id") \
+        .join(sized_for_broadcast(first_returns, bound=requests), "id") \
+        .unionByName(res.created_loans.select("id").join(first_returns, "id"))
     deltas = [
         delta(res.decisions, _day("_pos"), requests=one),
         delta(res.decisions.filter(F.col("error").isNull()), _day("_pos"), successes=one),
