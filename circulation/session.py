@@ -38,10 +38,6 @@ def build_session(master: str | None = None, app_name: str = "circulation",
     settings = dict(SESSION_SETTINGS)
     settings["spark.ui.enabled"] = "false"
     settings["spark.ui.showConsoleProgress"] = "false"
-    # Streaming state (every seq a dedupe stream has seen) lives in RocksDB on
-    # local disk, checkpointed with the stream, not in executor heap.
-    settings["spark.sql.streaming.stateStore.providerClass"] = (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})
