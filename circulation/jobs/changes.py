@@ -216,6 +216,11 @@ def due_report_after_commands(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{folder}/due_report")
 
 
+# Each day's outcomes are spread over this many writers (by seq), so a day
+# holding a large share of the log is not written by one task.
+DAY_SPLITS = 16
+
+
 def run_daily_command_batches(spark: SparkSession, tables_dir: str,
                               folder: str | None = None) -> str:
     """Replay the log as nightly batches; write each day's outcomes and the
@@ -228,9 +233,10 @@ def run_daily_command_batches(spark: SparkSession, tables_dir: str,
         summary, res = daily_batches(t.books, t.all_loans, t.commands, stage=tmp.materialize)
         res.decisions.select(
             "seq", "op", "id", changes.status_of(F.col("error")).alias("status"),
-            F.col("error").alias("message"), F.col("_pos.day").alias("batch_date")) \
-            .repartition("batch_date").write.partitionBy("batch_date") \
-            .parquet(f"{folder}/outcomes")
+            F.col("error").alias("message"), F.col("_pos.day").alias("batch_date"),
+            F.pmod(F.col("seq"), F.lit(DAY_SPLITS)).alias("_split")) \
+            .repartition("batch_date", "_split").drop("_split") \
+            .write.partitionBy("batch_date").parquet(f"{folder}/outcomes")
         write_table(summary, f"{folder}/summary")
         write_table(res.books, f"{folder}/books")
         write_table(res.loans, f"{folder}/loans")
