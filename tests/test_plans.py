@@ -23,7 +23,7 @@ def folder(data_root):
 def test_screens_need_no_shuffle(spark, folder, job):
     plan = _plan(job(spark, folder))
     assert "Exchange" not in plan
-    assert "WholeStageCodegen" in plan or "*(" in plan or "Project" in plan
+    assert "*(1)" in plan or "WholeStageCodegen" in plan
 
 
 def test_due_report_reads_only_used_columns_and_pushes_filters(spark, folder):
