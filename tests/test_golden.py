@@ -149,3 +149,15 @@ def test_book_changes_golden_cases(spark):
     assert {r["seq"]: r["message"] for r in out.collect()} == {
         1: None, 2: forms.INVALID_PRICE, 3: forms.REQUIRED}
     assert edited.filter(F.col("id") == 1).first()["title"] == "Atlas"
+
+
+def test_admin_page_on_a_short_catalogue(spark):
+    books = spark.createDataFrame(
+        [(i, f"T{i}" if i % 7 else "", "A", decimal.Decimal("1.00")) for i in range(1, 151)],
+        schemas.BOOKS)
+    second = reports.book_page(books, page=2).orderBy("position").collect()
+    assert [r["position"] for r in second] == list(range(101, 151))
+    assert [r["id"] for r in second] == list(range(50, 0, -1))
+    labels = {r["id"]: r["label"] for r in second}
+    assert labels[7] == "" and labels[8] == "T8"  # an empty title is shown as it is
+    assert reports.book_page(books, page=3).count() == 0
