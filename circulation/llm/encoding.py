@@ -12,6 +12,8 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -50,47 +52,70 @@ _PIECE = re.compile(r"\s*\S+|\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
-class _Pieces(dict):
-    """Piece -> its ids as little-endian 32-bit integers, filled on demand."""
-
-    def __init__(self, encode, limit: int):
-        super().__init__()
-        self.encode, self.limit = encode, limit
-
-    def __missing__(self, piece: str) -> bytes:
-        # A Latin letter and a following comma or full stop never share a token.
-        if len(piece) > 2 and piece[-1] in ".," and piece[-2].isalpha() and piece[-2] < "\u0250":
-            return self[piece[:-1]] + self[piece[-1]]
-        ids = self.encode(piece)
-        if len(piece) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class TextEncoder:
-    """Texts to token ids, as bytes of little-endian unsigned 32-bit integers."""
+    """Texts to token ids, as bytes of little-endian unsigned 32-bit integers.
+
+    The pieces of some texts are looked up together, and those not yet known
+    are encoded in one call. When ``cached_pieces`` are known, they become the
+    older half of the cache, from which pieces that recur are taken over.
+    """
 
-    def __init__(self, spec: str, cached_pieces: int = 700_000):
+    def __init__(self, spec: str, cached_pieces: int = 400_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True
-        self._pieces = (_Pieces(self._whole, cached_pieces)
-                        if splits_at_spaces(json.loads(spec)) else None)
-
-    def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text; a null text counts as empty."""
-        if not text:
-            return b""
-        if self._pieces is None or _SEPARATORS.search(text):
-            return self._whole(text)
-        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
+        self._by_piece = splits_at_spaces(json.loads(spec))
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._limit = cached_pieces
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in
+                self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Make sure that all pieces are known."""
+        if len(self._known) > self._limit:
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        fresh, ended = set(), []
+        for piece in pieces.difference(known):
+            ids = older.get(piece)
+            if ids is not None:
+                known[piece] = ids
+            elif (len(piece) > 2 and piece[-1] in ".," and piece[-2].isalpha()
+                  and piece[-2] < "\u0250"):
+                # A Latin letter and a following comma or full stop never share a token.
+                ended.append(piece)
+                fresh.update((piece[:-1], piece[-1]))
+            else:
+                fresh.add(piece)
+        fresh = [piece for piece in fresh if piece not in known]
+        known.update(zip(fresh, self._whole(fresh)))
+        for piece in ended:
+            known[piece] = known[piece[:-1]] + known[piece[-1]]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text; a null text counts as empty."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size > 1_000_000:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        if not self._by_piece:
+            yield from self._whole(texts)
+            return
+        split = [None if _SEPARATORS.search(t) else _PIECE.findall(t) for t in texts]
+        self._learn(set(chain.from_iterable(pieces for pieces in split if pieces)))
+        ids_of = self._known.__getitem__
+        for text, pieces in zip(texts, split):
+            yield self._whole([text])[0] if pieces is None else b"".join(map(ids_of, pieces))
 
 
 def encoder_of(spec: str) -> TextEncoder:

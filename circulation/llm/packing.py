@@ -208,8 +208,9 @@ def encode_pieces(documents: DataFrame, capacity: int, tokenizer: str) -> DataFr
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             lengths, checksums = [], []
-            for text in batch.column("text"):
-                ids = memoryview(encoder.encode(text.as_py()) + end)
+            texts = (text.as_py() for text in batch.column("text"))
+            for ids in encoder.encode_all(texts):
+                ids = memoryview(ids + end)
                 n = len(ids) // 4
                 first = (n - 1) % capacity + 1
                 cuts = [0, *range(first, n + 1, capacity)]

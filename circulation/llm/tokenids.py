@@ -61,6 +61,10 @@ def _dictionary(data: bytes):
     return zstandard.ZstdCompressionDict(data) if len(data) >= 8 else None
 
 
+def _texts(batch: pa.RecordBatch) -> Iterator[str | None]:
+    return (text.as_py() for text in batch.column("text"))
+
+
 def _sample_ids(documents: DataFrame, spec, width: int, count: int) -> list[bytes]:
     """Serialized ids of ``count`` documents, spread evenly by a hash of their id."""
     chosen = (documents.select("doc_id").where("doc_id is not null")
@@ -69,8 +73,8 @@ def _sample_ids(documents: DataFrame, spec, width: int, count: int) -> list[byte
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(spec.value)
         for batch in batches:
-            ids = [np.frombuffer(encoder.encode(t), "<u4")[:8192].astype(f"<u{width}").tobytes()
-                   for t in batch.column("text").to_pylist()]
+            ids = [np.frombuffer(ids, "<u4")[:8192].astype(f"<u{width}").tobytes()
+                   for ids in encoder.encode_all(_texts(batch))]
             yield pa.RecordBatch.from_pydict({"ids": pa.array(ids, pa.binary())})
 
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text")
@@ -107,8 +111,8 @@ def write_token_ids(documents: DataFrame, folder: str, tokenizer: str,
             doc_ids = batch.column("doc_id").cast(pa.int64())
             shard = np.searchsorted(bounds, doc_ids.fill_null(-(1 << 63)).to_numpy(), "right")
             lengths, frames = [], []
-            for text in batch.column("text"):
-                ids = np.frombuffer(encoder.encode(text.as_py()) + end, "<u4")
+            for ids in encoder.encode_all(_texts(batch)):
+                ids = np.frombuffer(ids + end, "<u4")
                 lengths.append(len(ids))
                 frames.append(compressor.compress(ids.astype(f"<u{width}").tobytes()))
             yield pa.RecordBatch.from_pydict({
