@@ -32,7 +32,7 @@ class Logistic:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> "Logistic":
-        features = np.asarray(features, float).reshape(len(labels), -1)
+        features = np.asarray(features, float)
         center = features.mean(0) if len(labels) else np.zeros(features.shape[1])
         scale = (features.std(0) if len(labels) else np.zeros(features.shape[1])) + 1e-9
         x = np.c_[np.ones(len(labels)), (features - center) / scale]
