@@ -53,7 +53,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; one third of the labels is never learned from."""
     documents, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
     held_out = fold(F.col("doc_id"), 3) == 1
-    model = toxicity.train_toxicity(documents.where(~held_out), labels.where(~held_out))
+    model = toxicity.train_toxicity(documents.where(~held_out), labels.where(~held_out),
+                                    new_folder(spark, "toxicity"))
     return _scored(documents, model.score(F.col("text")), held_out, 0.7)
 
 

@@ -194,7 +194,7 @@ class ToxicityModel:
         return probability(text)
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
+def train_toxicity(documents: DataFrame, labels: DataFrame, folder: str, label: str = "toxic",
                    calibration_rows: int = 20_000) -> ToxicityModel:
     """Learn from ``documents(doc_id, text)`` and ``labels(doc_id, <label>)``.
 
@@ -202,12 +202,14 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     language models; the regression is fitted on at most ``calibration_rows``
     of the others. Without rows of both labels every text scores the share of
     toxic ones. Null texts are empty; rows with a null id or label and ids with
-    contradicting labels teach nothing.
+    contradicting labels teach nothing. ``folder`` is a new folder on shared
+    storage for the counts, which several steps read.
     """
     spark = documents.sparkSession
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     texts = labelled(documents.where(~held), labels.where(~held), label)
-    table = evidence_table(log_ratios(count_sequences(texts)))
+    count_sequences(texts).write.parquet(folder)
+    table = evidence_table(log_ratios(spark.read.parquet(folder)))
     shared = spark.sparkContext.broadcast(table)
 
     @F.pandas_udf("array<double>")
