@@ -104,7 +104,10 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     if far:
         odd = F.bit_count("fingerprint") % 2 == 1
         masks = F.when(odd, F.array(*map(F.lit, near + far))).otherwise(masks)
-    variants = (distinct.select("fingerprint", F.explode(masks).alias("mask"))
+    # Spread first: adaptive execution would leave the few bytes of the
+    # fingerprints in one or two tasks, which then emit all variants.
+    spread = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = (distinct.repartition(spread).select("fingerprint", F.explode(masks).alias("mask"))
                 .select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"),
                         "fingerprint"))
 
