@@ -79,7 +79,7 @@ def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     return rows.join(firsts.drop("last"), "digest").where("page_id > refers_to").distinct()
 
 
-def write_archives(pages: DataFrame, folder: str, pages_per_shard: int = 20_000,
+def write_archives(pages: DataFrame, folder: str, pages_per_shard: int = 10_000,
                    file_bytes: int = 1 << 30, least_bytes: int = 100,
                    date: str = "2026-01-01T00:00:00Z") -> dict:
     """Write ``pages(page_id, url, html)`` to a new folder; returns the manifest."""
