@@ -36,15 +36,33 @@ def strip_space(text) -> Column:
     return F.regexp_replace(_col(text), _EDGE_SPACE, "")
 
 
+def _magnitude(number: Column) -> Column:
+    """``p`` for a number text, not zero, of size 10^(p-1) up to below 10^p.
+
+    Read from the digits alone: a decimal with a huge exponent is slow or
+    impossible to build. Exponents of over nine digits count as a billion.
+    """
+    whole = F.length(F.regexp_extract(number, r"^[+-]?0*([0-9]*)", 1))
+    zeros = F.length(F.regexp_extract(number, r"^[+-]?0*\.(0*)", 1))
+    digits = F.regexp_extract(number, r"[eE][+-]?0*([0-9]*)$", 1)
+    exponent = F.when(digits == "", 0).when(F.length(digits) > 9, 1_000_000_000) \
+        .otherwise(digits.try_cast("int"))
+    return F.when(whole > 0, whole).otherwise(-zeros).cast("long") + \
+        F.when(number.rlike(r"[eE]-"), -exponent).otherwise(exponent)
+
+
 def parse_price(text) -> Column:
     """Typed price text to DECIMAL(6,2), or NULL when it is not a valid price.
 
     The value is rounded half away from zero to two decimals and must then
-    lie within -9999.99 to 9999.99; ``try_cast`` gives NULL beyond that.
+    lie within -9999.99 to 9999.99. Zero is zero whatever its exponent, and a
+    value too small for two decimals is 0.00.
     """
     trimmed = strip_space(text)
-    return F.when(trimmed.rlike(_PRICE_TEXT),
-                  trimmed.try_cast(PRICE_TYPE)).cast(PRICE_TYPE)
+    magnitude = _magnitude(trimmed)
+    zero = ~trimmed.rlike(r"^[^eE]*[1-9]") | (magnitude < -3)
+    return F.when(~trimmed.rlike(_PRICE_TEXT), None).when(zero, F.lit(0).cast(PRICE_TYPE)).when(
+        magnitude <= 5, trimmed.try_cast(PRICE_TYPE)).cast(PRICE_TYPE)
 
 
 def price_label(price) -> Column:

@@ -17,7 +17,7 @@ from circulation.streaming import jobs as sj
 
 def _log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return sj.read_log_stream(spark, tables_dir, schemas.TABLES[name],
-                              file_glob=f"{name}.parquet", files_per_batch=1)
+                              file_glob=f"{name}.parquet")
 
 
 def _finish(query) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circulation.functions import timecalc as tc
-from circulation.operators.sketches import frequent_items
 
 
 def approx_distinct_titles_per_month(loans: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -35,18 +34,16 @@ def approx_duration_quantiles(loans: DataFrame, quantiles=(0.5, 0.9, 0.99),
 def approx_top_titles(loans: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
     """Titles holding at least ``share`` of all loans, with estimated counts.
 
-    A Misra-Gries summary with ``k`` counters underestimates each count by at
-    most ``n / (k + 1)``; ``k`` is chosen so that this is ``slack * n / 2``.
-    Titles whose lower bound reaches ``(share - slack / 2) * n`` are reported,
-    which keeps every title at ``share`` and drops every title below
-    ``share - slack``; the estimate adds half the error bound back.
+    A frequent-items sketch tracks so many titles that each estimate is within
+    half of ``slack`` of all loans. Titles estimated at ``share - slack / 2`` or
+    more are reported, which keeps every title at ``share`` and drops every
+    title below ``share - slack``.
     """
-    k = int(2 / slack)
-    n = loans.count()
-    if n == 0:
-        return loans.sparkSession.createDataFrame([], "book_title string, est_loans double")
-    bound = n / (k + 1)
-    counters = frequent_items(loans, "book_title", k)
-    return counters.filter(F.col("weight") >= F.lit((share - slack / 2) * n)).select(
-        F.col("value").alias("book_title"),
-        (F.col("weight") + F.lit(bound / 2)).cast("double").alias("est_loans"))
+    tracked = int(10 / slack)
+    # No more titles than this can reach the reported share.
+    most = int(1 / (share - slack)) + 1
+    found = loans.agg(F.expr(f"approx_top_k(book_title, {most}, {tracked})").alias("top"),
+                      F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.explode("top").alias("t")).where(
+        F.col("t.count") >= F.lit(share - slack / 2) * F.col("n")).select(
+        F.col("t.item").alias("book_title"), F.col("t.count").cast("double").alias("est_loans"))

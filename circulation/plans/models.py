@@ -91,24 +91,25 @@ def late_return_scores(loans: DataFrame, model: PipelineModel | None = None,
 
 
 def borrow_demand_forecast(loans: DataFrame, horizon_days: int = 28,
-                           history_days: int = 56) -> DataFrame:
-    """Daily borrow forecast per exact title for the days after the last borrow.
-
-    Each title's level is its mean daily borrows over the last
-    ``history_days``; a weekday profile (share of borrows per weekday over
-    the same weeks, all titles) shapes it. The horizon dates are generated
-    per title row, so no pairing of tables is needed.
+                           half_life_days: float = 28.0) -> DataFrame:
+    """Daily borrow forecast for every exact title, for the days after the last borrow.
+
+    Each title's level is the weighted mean of its daily borrows over the whole
+    history, where a day counts half as much as one ``half_life_days`` later; a
+    weekday profile (share of borrows per weekday, all titles, weighted alike)
+    shapes it. The horizon dates are generated per title row, so no pairing of
+    tables is needed.
     """
     day = tc.utc_date("borrowed_book")
-    last = loans.agg(F.max(day)).first()[0]
+    first, last = loans.agg(F.min(day), F.max(day)).first()
     if last is None:
         return loans.sparkSession.createDataFrame([], "book_title string, day date, forecast double")
-    start = F.date_sub(F.lit(last), history_days - 1)
-    recent = loans.select("book_title", day.alias("day")).filter(F.col("day") >= start)
-    level = recent.groupBy("book_title").agg(
-        (F.count(F.lit(1)) / F.lit(float(history_days))).alias("level"))
-    weekday = recent.groupBy(F.dayofweek("day").alias("weekday")).agg(
-        F.count(F.lit(1)).alias("n"))
+    decay = 0.5 ** (1 / half_life_days)
+    all_days = (1 - decay ** ((last - first).days + 1)) / (1 - decay)
+    recent = loans.where("borrowed_book is not null").select("book_title", day.alias("day")).withColumn(
+        "weight", F.pow(F.lit(decay), F.datediff(F.lit(last), "day")))
+    level = recent.groupBy("book_title").agg((F.sum("weight") / F.lit(all_days)).alias("level"))
+    weekday = recent.groupBy(F.dayofweek("day").alias("weekday")).agg(F.sum("weight").alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     # At most seven rows, one per weekday: safe to broadcast.
     profile = F.broadcast(weekday.select("weekday", (F.col("n") * 7.0 / total).alias("factor")))

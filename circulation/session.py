@@ -87,7 +87,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
 # Target bytes per task: big enough to amortize task start-up, small enough
 # to sort and aggregate in executor memory without heavy spilling.
 TARGET_PARTITION_BYTES = 256 << 20
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:
@@ -106,7 +105,7 @@ def scale_settings(total_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES)
     merges small ones toward the same advisory size), and a partition several
     times the median and above twice the target counts as skewed and is split.
     """
-    partitions = max(200, min(MAX_SHUFFLE_PARTITIONS, -(-total_bytes // target_bytes)))
+    partitions = max(200, -(-total_bytes // target_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -39,7 +39,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str, values: dict) -> None:
     """Write the one-row marker table that makes ``folder`` complete."""
-    row = spark.createDataFrame([dict(values, complete=True)])
+    known = {name: value for name, value in values.items() if value is not None}
+    row = spark.createDataFrame([dict(known, complete=True)])
     row.coalesce(1).write.mode("overwrite").json(f"{folder}/{MARKER}")
 
 

@@ -18,13 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from circulation.operators import changes, commands
 from circulation.session import use_utc
-from circulation.sources.sinks import mark_complete
+from circulation.sources.sinks import complete_folders, mark_complete, read_marker
 from circulation.streaming import state
 
 
 def read_log_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                     files_per_batch: int | None = None) -> DataFrame:
-    """A request log folder as a stream of Parquet files, in arrival order."""
+    """A request log folder as a stream of Parquet files.
+
+    By default a micro-batch takes all waiting files, in whatever order they
+    were written. ``files_per_batch`` takes them by modification time; files
+    must then have been written in ``seq`` order at distinct times.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -118,37 +123,41 @@ def stream_dedupe(spark: SparkSession, stream: DataFrame, output: str, checkpoin
 
 
 def request_volume(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
-                   lateness: str = "13 hours", available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True) -> StreamingQuery:
     """Requests per UTC hour and op, counting each ``seq`` once.
 
-    The watermark admits rows up to ``lateness`` behind the newest time seen;
-    copies of a request within it are dropped by ``dropDuplicatesWithinWatermark``.
-    Each micro-batch writes the hourly counts it updated to its own folder;
-    ``read_request_volume`` keeps the newest count of every hour and op.
+    Copies of requests counted in an earlier micro-batch are dropped by their
+    ``seq``, so rows may arrive in any order and as late as they like. Each
+    micro-batch writes its own counts; ``read_request_volume`` adds them up.
     """
     use_utc(spark)
-    counts = stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"]) \
-        .groupBy(F.window("ts", "1 hour").alias("w"), "op") \
-        .agg(F.count(F.lit(1)).alias("requests"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         folder = state.batch_folder(target, batch_id)
-        batch.select(F.col("w.start").alias("window_start"), "op", "requests",
-                     F.lit(batch_id).cast("long").alias("batch_id")) \
+        if folder in complete_folders(spark, target, state.PREFIX):
+            return
+        earlier = state.earlier_folders(spark, target, batch_id)
+        answered = read_marker(spark, earlier[-1]).get("answered_max") if earlier else None
+        state.new_requests(spark, batch.select("seq", "ts", "op"), earlier, answered) \
             .write.mode("overwrite").parquet(f"{folder}/outcomes")
-        mark_complete(spark, folder, {"batch_id": batch_id})
+        counted = spark.read.parquet(f"{folder}/outcomes")
+        counted.groupBy(F.date_trunc("hour", "ts").alias("window_start"), "op") \
+            .agg(F.count(F.lit(1)).alias("requests")) \
+            .write.mode("overwrite").parquet(f"{folder}/counts")
+        highest = counted.agg(F.max("seq")).first()[0]
+        mark_complete(spark, folder, {"batch_id": batch_id, "answered_max": max(
+            (v for v in (answered, highest) if v is not None), default=None)})
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(process) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(stream, process, checkpoint, available_now)
 
 
 def read_request_volume(spark: SparkSession, target: str) -> DataFrame:
-    """The newest count of every (hour, op) written by ``request_volume``."""
-    updates = state.read_outcomes(spark, target)
-    return updates.groupBy("window_start", "op").agg(
-        F.max_by("requests", "batch_id").alias("requests"))
+    """Requests of every hour and op over all completed micro-batches."""
+    folders = complete_folders(spark, target, state.PREFIX)
+    if not folders:
+        return spark.createDataFrame([], "window_start timestamp, op string, requests long")
+    return spark.read.parquet(*[f"{f}/counts" for f in folders]) \
+        .groupBy("window_start", "op").agg(F.sum("requests").alias("requests"))
 
 
 def read_state_outcomes(spark: SparkSession, target: str, schema=None) -> DataFrame:

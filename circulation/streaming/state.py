@@ -3,9 +3,9 @@
 Micro-batch ``n`` reads the newest complete folder of an earlier batch and
 writes its own folder ``batch=<n>`` holding the new tables, the outcomes of
 its own requests and a marker (greatest ids, complete flag) written last. A
-retry of batch ``n`` rewrites the same folder from the same input, so a batch
-processed twice gives the same result, and readers only ever see folders
-whose marker exists. Requests already answered in an earlier folder (a copy
+retry of batch ``n`` leaves the folder alone if it has its marker, and else
+writes it anew from the same input, so a batch processed twice gives the same
+result, and readers only ever see folders whose marker exists. Requests already answered in an earlier folder (a copy
 delivered again later) are dropped with an anti-join on ``seq``.
 """
 
@@ -48,12 +48,30 @@ def read_outcomes(spark: SparkSession, root: str, schema=None) -> DataFrame | No
     return reader.parquet(*[f"{f}/outcomes" for f in folders])
 
 
+class OutOfOrderError(RuntimeError):
+    """A request arrived after a later one had been answered."""
+
+
+def require_order(requests: DataFrame, answered_max: int | None) -> None:
+    """Stop if a request not yet answered precedes one that was.
+
+    Requests are answered as if one by one in ``seq`` order, which cannot be
+    made good once a later one has had its answer.
+    """
+    if answered_max is None:
+        return
+    first = requests.agg(F.min("seq")).first()[0]
+    if first is not None and first < answered_max:
+        raise OutOfOrderError(
+            f"request {first} arrived after request {answered_max} was answered; "
+            "let one micro-batch take all waiting files, or deliver them in seq order")
+
+
 def new_requests(spark: SparkSession, batch: DataFrame, earlier: list[str],
                  answered_max: int | None) -> DataFrame:
     """Distinct requests of the batch that no earlier folder has answered.
 
-    Requests arrive in ``seq`` order, so only rows at or below the greatest
-    ``seq`` answered so far (``answered_max``, carried in the markers) can be
+    Only rows at or below the greatest ``seq`` answered so far (``answered_max``, carried in the markers) can be
     repeated copies. Earlier outcomes are read only when such rows exist, and
     then only the ``seq`` range they span, a filter that reaches the Parquet
     scan; a stream's usual batch never opens the older folders.
@@ -84,6 +102,9 @@ def run_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     ``outcomes``; ``materialize`` writes an intermediate frame to a scratch
     folder of this batch, removed once the batch folder is written.
     """
+    folder = batch_folder(root, batch_id)
+    if folder in complete_folders(spark, root, PREFIX):
+        return folder
     earlier = earlier_folders(spark, root, batch_id)
     if earlier:
         last = earlier[-1]
@@ -91,10 +112,10 @@ def run_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
         tables = {name: spark.read.parquet(f"{last}/{name}") for name in marker["tables"].split(",")}
     else:
         tables, marker = initial()
-    folder = batch_folder(root, batch_id)
     answered_max = marker.get("answered_max") if earlier else None
     with Scratch(spark, f"{folder}-scratch") as tmp:
         requests = tmp.materialize(new_requests(spark, batch, earlier, answered_max))
+        require_order(requests, answered_max)
         new_tables, new_marker = step(tables, requests, marker, tmp.materialize)
         for name, df in new_tables.items():
             df.write.mode("overwrite").parquet(f"{folder}/{name}")

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from circulation.jobs.common import Tables
-from circulation.operators.sketches import frequent_items
 from circulation.plans import approx
 from circulation.functions import timecalc as tc
 
@@ -51,17 +50,13 @@ def test_top_titles_bounds(loans):
         assert abs(est - exact[title]) <= 0.001 * n
 
 
-def test_frequent_items_guarantee_with_a_dominant_value(spark):
-    # Made-up values for the test: one value holds a third of the rows.
-    values = ["hot"] * 3000 + [f"v{i % 997}" for i in range(6000)]
-    df = spark.createDataFrame([(v,) for v in values], "t string").repartition(7)
-    k = 50
-    counters = {r["value"]: r["weight"] for r in frequent_items(df, "t", k).collect()}
-    n = len(values)
-    exact = {}
-    for v in values:
-        exact[v] = exact.get(v, 0) + 1
-    assert len(counters) <= k
-    for v, c in exact.items():
-        w = counters.get(v, 0)
-        assert c - n / (k + 1) <= w <= c
+def test_top_titles_guarantee_with_a_dominant_title(spark):
+    # Made-up titles for the test: one holds a third of the rows, twenty hold a
+    # hundredth or a little less, and the rest occur once.
+    titles = ["hot"] * 33_000 + [f"v{i}" for i in range(10) for _ in range(1000)] \
+        + [f"w{i}" for i in range(10) for _ in range(890)]
+    titles += [f"once{i}" for i in range(100_000 - len(titles))]
+    frame = spark.createDataFrame([(t,) for t in titles], "book_title string").repartition(7)
+    found = {r.book_title: r.est_loans for r in approx.approx_top_titles(frame).collect()}
+    assert found.keys() == {"hot", *(f"v{i}" for i in range(10))}
+    assert all(abs(found[t] - (33_000 if t == "hot" else 1000)) <= 100 for t in found)

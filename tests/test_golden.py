@@ -161,3 +161,13 @@ def test_admin_page_on_a_short_catalogue(spark):
     labels = {r["id"]: r["label"] for r in second}
     assert labels[7] == "" and labels[8] == "T8"  # an empty title is shown as it is
     assert reports.book_page(books, page=3).count() == 0
+
+
+def test_prices_with_extreme_exponents(spark):
+    typed = {"0e50": "0.00", "1e-99999999999": "0.00", "1e-20000000": "0.00", "1e-999999999": "0.00",
+             "-0.0e-7": "0.00", "1e999999999": None, "9e99999999999": None, "1e4": None,
+             "0.00001234e8": "1234.00", "12345678e-5": "123.46", "1e-3": "0.00", "0.005": "0.01",
+             "9999.994": "9999.99", "9999.995": None, "100000e-2": "1000.00", "e5": None, "1e": None}
+    found = spark.createDataFrame([(t,) for t in typed], "typed string").select(
+        "typed", forms.parse_price("typed").cast("string").alias("price")).collect()
+    assert {r.typed: r.price for r in found} == typed

@@ -30,6 +30,8 @@ def _split_log(source: str, folder: str, parts: int, copies: int = 5) -> list[st
             piece = pa.concat_tables([piece, table.slice(0, copies)])
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         pq.write_table(piece, path)
+        # A second apart, since streams that take single files go by this time.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         paths.append(path)
     return paths
 
@@ -162,3 +164,54 @@ def test_deleted_newest_id_is_not_reused_in_a_later_batch(spark, tmp_path):
     assert outcomes == {1: (2, "success"), 2: (3, "success")}
     ids = sorted(r["id"] for r in sj.read_state_table(spark, root, "books").collect())
     assert ids == [1, 3]
+
+
+def _same_time(paths):
+    for path in paths:
+        os.utime(path, (1_700_000_000, 1_700_000_000))
+
+
+def test_streams_do_not_depend_on_file_times(spark, tables, data_root, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    _same_time(_split_log(os.path.join(data_root, "sf0.001", "return_requests.parquet"),
+                          str(inbox), parts=5))
+    stream = sj.read_log_stream(spark, str(inbox), schemas.RETURN_REQUESTS)
+    _run(sj.stream_returns(spark, stream, tables.all_loans, str(tmp_path / "s"), str(tmp_path / "c")))
+    expected, _ = changes.return_loans(tables.all_loans, tables.return_requests)
+    got = sj.read_state_table(spark, str(tmp_path / "s"), "loans", schemas.LOANS)
+    assert rows(got.collect()) == rows(expected.collect())
+
+
+def test_volume_counts_every_request_in_any_order(spark, tables, data_root, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    paths = _split_log(os.path.join(data_root, "sf0.001", "commands.parquet"), str(inbox), parts=4)
+    for i, path in enumerate(reversed(paths)):
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = sj.read_log_stream(spark, str(inbox), schemas.COMMANDS, files_per_batch=1)
+    _run(sj.request_volume(spark, stream, str(tmp_path / "s"), str(tmp_path / "c")))
+    expected = distinct_requests(tables.commands).groupBy(
+        F.date_trunc("hour", "ts").alias("window_start"), "op").agg(F.count("*").alias("requests"))
+    assert rows(sj.read_request_volume(spark, str(tmp_path / "s")).collect()) == rows(expected.collect())
+
+
+def test_out_of_order_requests_stop_and_finished_batches_stay(spark, tables, tmp_path):
+    root, log = str(tmp_path / "state"), tables.return_requests
+    middle = log.approxQuantile("seq", [0.5], 0)[0]
+
+    def initial():
+        return {"loans": tables.all_loans}, {}
+
+    def step(t, requests, marker, materialize):
+        new_loans, outcomes = changes.return_loans(t["loans"], requests)
+        return {"loans": new_loans, "outcomes": outcomes}, {}
+
+    def dies(*_):
+        raise AssertionError("a finished batch must not run again")
+
+    folder = state.run_batch(spark, root, log.filter(F.col("seq") > middle), 0, initial, step)
+    assert state.run_batch(spark, root, log, 0, initial, dies) == folder
+    with pytest.raises(state.OutOfOrderError):
+        state.run_batch(spark, root, log.filter(F.col("seq") <= middle), 1, initial, step)
+    assert state.complete_folders(spark, root) == [folder]
