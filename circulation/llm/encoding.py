@@ -12,8 +12,8 @@ import hashlib
 import json
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 
@@ -42,6 +42,7 @@ def splits_at_spaces(spec: dict) -> bool:
     pre = spec.get("pre_tokenizer") or {}
     return (spec.get("normalizer") is None and spec.get("post_processor") is None
             and spec.get("truncation") is None
+            and all(token["special"] for token in spec.get("added_tokens") or [])
             and pre.get("type") == "ByteLevel" and pre.get("use_regex", True)
             and not pre.get("add_prefix_space", True))
 
@@ -50,72 +51,82 @@ def splits_at_spaces(spec: dict) -> bool:
 # white space to Python only, so texts that hold them are encoded as a whole.
 _PIECE = re.compile(r"\s*\S+|\s+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# A run of Latin letters, with the space before it, is one word to byte-level
+# pre-tokenization and can go straight to the model.
+_LATIN_WORD = re.compile("[ ]?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 
 
-class TextEncoder:
-    """Texts to token ids, as bytes of little-endian unsigned 32-bit integers.
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary:
+    itself where it prints, else the next one from U+0100 on."""
+    printing = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printing]
+    return {byte: 0x100 + i for i, byte in enumerate(others)}
+
+
+class _Pieces(dict):
+    """Ids of pieces, encoded on first use.
 
-    The pieces of some texts are looked up together, and those not yet known
-    are encoded in one call. When ``cached_pieces`` are known, they become the
-    older half of the cache, from which pieces that recur are taken over.
+    Once ``limit`` are known, they become the older half of the cache, from
+    which pieces that recur are taken over.
     """
 
+    def __init__(self, encode, limit: int):
+        self._encode, self._limit, self._older = encode, limit, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self._encode(piece)
+        self[piece] = ids
+        return ids
+
+    def make_room(self) -> None:
+        if len(self) > self._limit:
+            self._older = dict(self)
+            self.clear()
+
+
+class TextEncoder:
+    """Texts to token ids, as bytes of little-endian unsigned 32-bit integers."""
+
     def __init__(self, spec: str, cached_pieces: int = 400_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True
         self._by_piece = splits_at_spaces(json.loads(spec))
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        self._limit = cached_pieces
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in
-                self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Make sure that all pieces are known."""
-        if len(self._known) > self._limit:
-            self._older, self._known = self._known, {}
-        known, older = self._known, self._older
-        fresh, ended = set(), []
-        for piece in pieces.difference(known):
-            ids = older.get(piece)
-            if ids is not None:
-                known[piece] = ids
-            elif (len(piece) > 2 and piece[-1] in ".," and piece[-2].isalpha()
-                  and piece[-2] < "\u0250"):
-                # A Latin letter and a following comma or full stop never share a token.
-                ended.append(piece)
-                fresh.update((piece[:-1], piece[-1]))
-            else:
-                fresh.add(piece)
-        fresh = [piece for piece in fresh if piece not in known]
-        known.update(zip(fresh, self._whole(fresh)))
-        for piece in ended:
-            known[piece] = known[piece[:-1]] + known[piece[-1]]
+        self._model, self._letters = self._tokenizer.model, _byte_letters()
+        self._space = chr(self._letters[ord(" ")])
+        self._pieces = _Pieces(self._piece, cached_pieces)
+
+    def _whole(self, text: str) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4").tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if piece[-1] in ".," and piece[-2:-1].isalpha() and piece[-2] < "\u0250":
+            # A Latin letter and a following comma or full stop never share a token.
+            return self._pieces[piece[:-1]] + self._pieces[piece[-1]]
+        if piece.isascii() and piece.removeprefix(" ").isalpha():
+            word = piece.replace(" ", self._space)
+        elif _LATIN_WORD.fullmatch(piece):
+            word = piece.encode().decode("latin-1").translate(self._letters)
+        else:
+            return self._whole(piece)
+        ids = [token.id for token in self._model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text; a null text counts as empty."""
-        group, size = [], 0
+        ids_of = self._pieces.__getitem__
         for text in texts:
-            group.append(text or "")
-            size += len(group[-1])
-            if size > 1_000_000:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        if not self._by_piece:
-            yield from self._whole(texts)
-            return
-        split = [None if _SEPARATORS.search(t) else _PIECE.findall(t) for t in texts]
-        self._learn(set(chain.from_iterable(pieces for pieces in split if pieces)))
-        ids_of = self._known.__getitem__
-        for text, pieces in zip(texts, split):
-            yield self._whole([text])[0] if pieces is None else b"".join(map(ids_of, pieces))
+            text = text or ""
+            if self._by_piece and not _SEPARATORS.search(text):
+                self._pieces.make_room()
+                yield b"".join(map(ids_of, _PIECE.findall(text)))
+            else:
+                yield self._whole(text)
 
 
 def encoder_of(spec: str) -> TextEncoder:
