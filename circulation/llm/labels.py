@@ -19,6 +19,29 @@ def labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return documents.select("doc_id", "text").join(agreed, "doc_id")
 
 
+def possibly_labelled(documents: DataFrame, labels: DataFrame, slot_bits: int = 26) -> DataFrame:
+    """Documents without most of those that ``labels`` does not name.
+
+    Ids are hashed to a bitmap of ``2 ** slot_bits`` bits (8 MB), which every
+    task gets. No named document is lost; of the others, those that share a bit
+    with a named one stay, so a join with the labels must follow.
+    """
+
+    def slot() -> Column:
+        return F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << slot_bits))
+
+    bitmaps = (labels.where("doc_id is not null")
+               .groupBy(F.bitmap_bucket_number(slot()).alias("_bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot())).alias("_bits")))
+    place = F.bitmap_bit_position(slot()).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    marked = documents.select("doc_id", "text", F.bitmap_bucket_number(slot()).alias("_at"),
+                              place.alias("_place"))
+    bit = F.expr("getbit(cast(_byte as int), _place % 8)")
+    return (marked.join(F.broadcast(bitmaps), F.col("_at") == F.col("_bucket"))
+            .withColumn("_byte", byte).where(bit == 1).select("doc_id", "text"))
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A fixed remainder per document: the CRC-32 of its id as text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

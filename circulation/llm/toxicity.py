@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circulation.llm.labels import Logistic, labelled
+from circulation.llm.labels import Logistic, labelled, possibly_labelled
 
 ORDER = 5
 SLOT_BITS = 22
@@ -207,7 +207,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, folder: str, label:
     """
     spark = documents.sparkSession
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    texts = labelled(documents.where(~held), labels.where(~held), label)
+    taught = labels.where(~held)
+    texts = labelled(possibly_labelled(documents.where(~held), taught), taught, label)
     count_sequences(texts).write.parquet(folder)
     table = evidence_table(log_ratios(spark.read.parquet(folder)))
     shared = spark.sparkContext.broadcast(table)

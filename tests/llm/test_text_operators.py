@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from circulation.llm import encoding, packing, quality, rules, tokenids, toxicity, unigram
+from circulation.llm import encoding, labels, packing, quality, rules, tokenids, toxicity, unigram
 from circulation.llm.labels import Logistic
 
 DOCS = "doc_id long, text string, start string, key int"
@@ -214,3 +214,16 @@ def test_logistic_recovers_a_boundary():
     x = np.linspace(-3, 3, 200)[:, None]
     fitted = Logistic.fit(x, (x[:, 0] > 1).astype(float), penalty=0.01)
     assert fitted.predict([[2.0]])[0] > 0.9 > 0.1 > fitted.predict([[0.0]])[0]
+
+
+def test_possibly_labelled_loses_no_labelled_text(spark):
+    documents = spark.createDataFrame(
+        [(i, f"text {i}") for i in range(500)] + [(7, None), (None, "no id")], "doc_id long, text string")
+    taught = spark.createDataFrame([(i, i % 2) for i in range(0, 500, 7)] + [(7, 1), (None, 1)],
+                                   "doc_id long, toxic int")
+    for bits in (4, 26):
+        kept = sorted(labels.possibly_labelled(documents, taught, bits).collect(), key=str)
+        wanted = documents.join(taught, "doc_id", "left_semi").select("doc_id", "text").collect()
+        assert set(wanted) <= set(kept) and len(kept) == len(set(kept))
+    assert len(kept) < 100
+    assert labels.possibly_labelled(documents, taught.limit(0)).count() == 0
