@@ -4,10 +4,16 @@ A job folder holds the changed table(s), the outcomes, and a marker carrying
 the greatest ids used, so a later batch continues numbering without reusing
 an id even after the newest row was deleted. The frame that feeds both the
 table and the outcomes is checkpointed once, which also cuts its lineage.
+
+To run jobs one after another, pass the folders of the earlier ones, oldest
+first, as ``after``: the newest of each table and the greatest ids are taken
+from there, and everything else from the tables folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,19 +41,24 @@ def _greatest(df: DataFrame) -> int:
     return changes.greatest_id(df)
 
 
-def run_add_books(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
-    t = Tables(spark, tables_dir)
+def run_add_books(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                  after: Sequence[str] = ()) -> str:
+    t = Tables(spark, tables_dir, after)
+    last = max(_greatest(t.books), t.last_id("last_book_id"))
     folder = folder or new_folder(spark, "add_books")
     with _scratch(spark, folder) as tmp:
-        books, outcomes = changes.add_books(t.books, t.book_requests, stage=tmp.materialize)
+        books, outcomes = changes.add_books(t.books, t.book_requests, last,
+                                            stage=tmp.materialize)
         write_table(outcomes, f"{folder}/outcomes")
         write_table(books, f"{folder}/books")
-    mark_complete(spark, folder, {"last_book_id": _greatest(_read(spark, folder, "books"))})
+    mark_complete(spark, folder, {
+        "last_book_id": max(last, _greatest(_read(spark, folder, "books")))})
     return folder
 
 
-def run_add_loans(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
-    t = Tables(spark, tables_dir)
+def run_add_loans(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                  after: Sequence[str] = ()) -> str:
+    t = Tables(spark, tables_dir, after)
     folder = folder or new_folder(spark, "add_loans")
     with _scratch(spark, folder) as tmp:
         loans, outcomes = changes.add_loans(t.all_loans, t.loan_requests, stage=tmp.materialize)
@@ -57,8 +68,9 @@ def run_add_loans(spark: SparkSession, tables_dir: str, folder: str | None = Non
     return folder
 
 
-def run_return_loans(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
-    t = Tables(spark, tables_dir)
+def run_return_loans(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                     after: Sequence[str] = ()) -> str:
+    t = Tables(spark, tables_dir, after)
     folder = folder or new_folder(spark, "return_loans")
     with _scratch(spark, folder) as tmp:
         loans, outcomes = changes.return_loans(t.all_loans, t.return_requests,
@@ -67,30 +79,33 @@ def run_return_loans(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 def run_delete_books(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                     last_book_id: int | None = None) -> str:
-    t = Tables(spark, tables_dir)
+                     after: Sequence[str] = ()) -> str:
+    t = Tables(spark, tables_dir, after)
     folder = folder or new_folder(spark, "delete_books")
-    last = max(_greatest(t.books), last_book_id or 0)
+    last = max(_greatest(t.books), t.last_id("last_book_id"))
     with _scratch(spark, folder) as tmp:
         books, outcomes = changes.delete_books(t.books, t.delete_requests, stage=tmp.materialize)
         return _finish(spark, folder, {"outcomes": outcomes, "books": books},
                        {"last_book_id": last})
 
 
-def run_edit_books(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
-    t = Tables(spark, tables_dir)
+def run_edit_books(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                   after: Sequence[str] = ()) -> str:
+    t = Tables(spark, tables_dir, after)
     folder = folder or new_folder(spark, "edit_books")
     with _scratch(spark, folder) as tmp:
         books, outcomes = changes.edit_books(t.books, t.edit_requests, stage=tmp.materialize)
         return _finish(spark, folder, {"outcomes": outcomes, "books": books}, {})
 
 
-def run_apply_commands(spark: SparkSession, tables_dir: str, folder: str | None = None) -> str:
+def run_apply_commands(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                       after: Sequence[str] = ()) -> str:
     """Apply the whole mixed request log; write books, loans, outcomes, ids."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, after)
+    last = max(_greatest(t.books), t.last_id("last_book_id"))
     folder = folder or new_folder(spark, "apply_commands")
     with _scratch(spark, folder) as tmp:
-        result = commands.apply_commands(t.books, t.all_loans, t.commands,
+        result = commands.apply_commands(t.books, t.all_loans, t.commands, last,
                                          stage=tmp.materialize)
         ids = result.last_ids.first().asDict()
         return _finish(spark, folder, {"outcomes": result.outcomes, "books": result.books,

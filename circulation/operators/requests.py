@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 def distinct_requests(log: DataFrame) -> DataFrame:
     """One row per ``seq``.
 
-    Planned as a hash aggregate on ``seq`` with a map-side partial step, so
-    even a request delivered a huge number of times collapses before the
-    shuffle instead of landing whole on one task.
+    Copies are equal in every column, so this is a plain ``distinct``: a hash
+    aggregate with a map-side partial step. Even a request delivered a huge
+    number of times collapses before the shuffle.
     """
-    return log.dropDuplicates(["seq"])
+    return log.distinct()
 
 
 def late_requests(log: DataFrame) -> DataFrame:
