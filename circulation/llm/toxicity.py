@@ -12,7 +12,8 @@ a few expressions make a long text toxic. A logistic regression on other
 labelled rows turns the evidence into a probability.
 
 Counts come from all training texts and stay distributed. What the tasks get is
-a table of fixed size that sequences are hashed to.
+a hash table of every counted sequence, which grows with their number: 16 to 32
+bytes for each. It keeps the sequences themselves, so none takes another's value.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from circulation.llm.labels import Logistic, labelled, possibly_labelled
 
 ORDER = 5
-SLOT_BITS = 22
+RATIO_BITS = 24
 PASSAGE_BYTES = 12
 EXCESS = 0.3
 DISCOUNT = 0.75
@@ -51,9 +52,45 @@ def sequences(text: str | None) -> np.ndarray:
     return codes
 
 
-def slots(codes: np.ndarray) -> np.ndarray:
-    """The table entry of each sequence."""
-    return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _homes(codes: np.ndarray, bits: int) -> np.ndarray:
+    """Where the search for each sequence starts in a table of ``2 ** bits`` places."""
+    return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def hash_table(codes: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Entries of a sequence above the upper bits of its ratio, zero where free.
+
+    A quarter to half of the places are taken. An entry stands at its home or
+    after it, with no free place between, and the last place is free.
+    """
+    short = ratios.astype(np.float32).view(np.uint32) >> np.uint32(32 - RATIO_BITS)
+    entries = codes << np.uint64(RATIO_BITS) | short
+    codes, entries = codes[entries != 0], entries[entries != 0]
+    bits = max(4, (2 * len(codes)).bit_length())
+    homes = _homes(codes, bits)
+    order = np.argsort(homes, kind="stable")
+    ranks = np.arange(len(order))
+    places = np.maximum.accumulate(homes[order] - ranks) + ranks
+    table = np.zeros(max(1 << bits, int(places.max(initial=0)) + 1) + 1, np.uint64)
+    table[places] = entries[order]
+    return table
+
+
+def _entries(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The table's entry of each sequence, zero for those it lacks."""
+    at = _homes(codes, len(table).bit_length() - 1)
+    found = table[at]
+    others = np.flatnonzero((found != 0) & (found >> np.uint64(RATIO_BITS) != codes))
+    while len(others):
+        at[others] += 1
+        found[others] = following = table[at[others]]
+        others = others[(following != 0) & (following >> np.uint64(RATIO_BITS) != codes[others])]
+    return found
+
+
+def look_up(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The ratio of each sequence, zero for those that the table lacks."""
+    return (_entries(table, codes).astype(np.uint32) << np.uint32(32 - RATIO_BITS)).view(np.float32)
 
 
 def count_sequences(texts: DataFrame) -> DataFrame:
@@ -125,7 +162,7 @@ def _split(counts: DataFrame, length: int) -> DataFrame:
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """``code, weight, ratio``: log P(toxic) - log P(ordinary) of each last byte."""
+    """``code, ratio``: log P(toxic) - log P(ordinary) of each last byte."""
     middle = _suffixes(counts, ORDER - 1, {"n0": "c0 > 0", "n1": "c1 > 0"})
     lowest = _suffixes(middle, ORDER - 2, {"n": "n0 + n1 > 0"})
     shared = (_split(lowest, ORDER - 2).join(_level(lowest, ("n",)), "context")
@@ -136,27 +173,15 @@ def log_ratios(counts: DataFrame) -> DataFrame:
                      *(_interpolated(f"n{k}", F.col("shared")).alias(f"lower{k}") for k in (0, 1))))
     return (_split(counts, ORDER).join(_level(counts, ("c0", "c1")), "context")
             .join(lower, "suffix")
-            .select("code", (F.col("c0") + F.col("c1")).alias("weight"),
-                    (F.log(_interpolated("c1", F.col("lower1")))
-                     - F.log(_interpolated("c0", F.col("lower0")))).alias("ratio")))
+            .select("code", (F.log(_interpolated("c1", F.col("lower1")))
+                             - F.log(_interpolated("c0", F.col("lower0")))).alias("ratio")))
 
 
 def evidence_table(ratios: DataFrame) -> np.ndarray:
-    """The ratios by slot; sequences that share a slot are averaged by frequency."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column("code").to_numpy().view(np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slots(codes), pa.int32()), batch.column("weight"),
-                 batch.column("ratio")], ["slot", "weight", "ratio"])
-
-    filled = (ratios.mapInArrow(place, "slot int, weight long, ratio double")
-              .groupBy("slot").agg((F.sum(F.col("weight") * F.col("ratio")) / F.sum("weight"))
-                                   .cast("float").alias("ratio")).toArrow())
-    table = np.zeros(1 << SLOT_BITS, np.float32)
-    table[filled.column("slot").to_numpy()] = filled.column("ratio").to_numpy()
-    return table
+    """The hash table of all ``code, ratio``."""
+    rows = ratios.select("code", F.col("ratio").cast("float")).toArrow()
+    return hash_table(rows.column("code").to_numpy().view(np.uint64),
+                      rows.column("ratio").to_numpy())
 
 
 def evidence(table: np.ndarray, text: str | None) -> tuple[float, ...]:
@@ -166,7 +191,7 @@ def evidence(table: np.ndarray, text: str | None) -> tuple[float, ...]:
     codes = sequences(text)
     if not len(codes):
         return 0.0, 0.0, 0.0, 0.0
-    sums = np.r_[0.0, np.cumsum(table[slots(codes)], dtype=np.float64)]
+    sums = np.r_[0.0, np.cumsum(look_up(table, codes), dtype=np.float64)]
     width = min(PASSAGE_BYTES, len(codes))
     passages = (sums[width:] - sums[:-width]) / PASSAGE_BYTES
     # The best passage of each stretch, so that one expression counts once.

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from circulation.llm import encoding, labels, packing, quality, rules, tokenids, toxicity, unigram
@@ -227,3 +228,14 @@ def test_possibly_labelled_loses_no_labelled_text(spark):
         assert set(wanted) <= set(kept) and len(kept) == len(set(kept))
     assert len(kept) < 100
     assert labels.possibly_labelled(documents, taught.limit(0)).count() == 0
+
+
+def test_every_sequence_keeps_its_own_ratio(spark):
+    chance = np.random.default_rng(4)
+    codes = np.unique(chance.integers(0, 1 << 40, 300_000))
+    known, unknown = codes[::2], codes[1::2]
+    ratios = chance.normal(size=len(known))
+    rows = spark.createDataFrame(pa.table({"code": known, "ratio": ratios}))
+    table = toxicity.evidence_table(rows)
+    assert np.allclose(toxicity.look_up(table, known.view(np.uint64)), ratios, rtol=1e-4)
+    assert not toxicity.look_up(table, unknown.view(np.uint64)).any()
