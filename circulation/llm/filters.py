@@ -23,28 +23,38 @@ def distinct_documents(documents: DataFrame, folder: str, shingle_words: int = 3
                        radius: int = 3) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id.
 
-    Rows that repeat an id are one document, of which one row stays. Rows
-    without an id all stay.
+    Only texts decide which rows are copies. Rows that share an id but not
+    their text are different documents, and so are rows without an id, which
+    stay only if no copy has one.
     """
-    groups = simhash.near_duplicates(documents, folder, shingle_words, radius)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
-    repeated = (documents.where("doc_id is not null").groupBy("doc_id").count()
-                .where("count > 1").select("doc_id"))
+    # Ids can be missing or repeated; with its text's digest a row is told apart
+    # from all but its exact copies.
+    keyed = documents.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+        F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias("digest")))
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"),
+                                     folder, shingle_words, radius)
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct()
+    kept = keyed.join(copies, "_key", "left_anti")
+    repeated = (groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).count()
+                .where("count > 1").select("_key"))
     if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(*documents.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").select(*documents.columns)
-        .dropDuplicates(["doc_id"]))
+        return kept.select(*documents.columns)
+    return kept.join(repeated, "_key", "left_anti").select(*documents.columns).union(
+        kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+        .select(*documents.columns))
 
 
 def uncontaminated_documents(documents: DataFrame, benchmark: DataFrame,
                              folder: str) -> DataFrame:
     """Documents without a passage of a benchmark item.
 
-    Documents without an id cannot be told apart: if one has such a passage,
-    all of them go.
+    Each text is judged by itself, whatever its row's id: texts are told apart
+    by a 64-bit hash.
     """
-    found = decontaminate.find_overlaps(documents, benchmark, folder).select(
-        F.col("doc_id").alias("_found")).distinct()
-    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    keyed = documents.withColumn("_text", F.xxhash64("text"))
+    found = decontaminate.find_overlaps(
+        keyed.select(F.col("_text").alias("doc_id"), "text"), benchmark, folder).select(
+        F.col("doc_id").alias("_text")).distinct()
+    return keyed.join(found, "_text", "left_anti").select(*documents.columns)

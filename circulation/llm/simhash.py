@@ -27,6 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from circulation.llm.components import UnionFind, connected_components
 
@@ -60,6 +61,7 @@ def majority_bits(hashes: np.ndarray) -> int:
 
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id, fingerprint`` (a signed long) of every whole text."""
+    rows = documents.select("doc_id", "text")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,8 +71,8 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array(np.array(values, np.uint64).view(np.int64))],
                 ["doc_id", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        compute, "doc_id long, fingerprint long")
+    return rows.mapInArrow(compute, T.StructType(
+        [rows.schema["doc_id"], T.StructField("fingerprint", T.LongType())]))
 
 
 def flip_masks(radius: int) -> tuple[list[int], list[int]]:
@@ -157,7 +159,7 @@ def near_duplicates(documents: DataFrame, folder: str, shingle_words: int = 3,
 
     Documents are linked if their fingerprints differ in at most ``radius``
     bits; ``component_id`` is the smallest ``doc_id`` reachable over links,
-    the document itself included.
+    the document itself included. Ids may have any type that has an order.
 
     Defined cases: null and empty texts have fingerprint zero and are linked
     like any other; repeated ids give one row each; null ids keep their row and

@@ -85,6 +85,20 @@ def test_one_document_of_each_group_stays(spark, tmp_path):
     assert none.count() == 0
 
 
+def test_missing_and_repeated_ids_do_not_mix_documents(spark, tmp_path):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(300))
+    docs = _documents(spark, [(None, text("a")), (None, text("a")), (None, text("b")), (3, text("b")),
+                              (7, text("c")), (7, text("d")), (7, text("d")), (None, text("e"))])
+    kept = filters.distinct_documents(docs, str(tmp_path / "near")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [
+        (0, "a"), (0, "e"), (3, "b"), (7, "c"), (7, "d")]
+    benchmark = spark.createDataFrame([(0, text("a")), (1, text("c"))], "item_id long, text string")
+    clean = filters.uncontaminated_documents(docs, benchmark, str(tmp_path / "leaks"))
+    assert clean.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text[0]) for r in clean.collect()) == [
+        (0, "b"), (0, "e"), (3, "b"), (7, "d"), (7, "d")]
+
+
 def test_seeds_hit_every_passage_with_a_fifth_replaced():
     for words, replaced in ((13, 2), (15, 3)):
         for gone in itertools.combinations(range(words), replaced):
