@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id, text, label`` of documents with a 0/1 label.
+def labelled(documents: DataFrame, labels: DataFrame, label: str,
+             value: str = "text") -> DataFrame:
+    """``doc_id, <value>, label`` of documents with a 0/1 label.
 
     Ids with contradicting labels and null ids are left out; repeated rows of
     either table count once.
@@ -16,7 +17,7 @@ def labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     agreed = (labels.where(f"doc_id is not null and {label} in (0, 1)")
               .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("_most"))
               .where("label = _most").select("doc_id", "label"))
-    return documents.select("doc_id", "text").join(agreed, "doc_id")
+    return documents.select("doc_id", value).join(agreed, "doc_id")
 
 
 def possibly_labelled(documents: DataFrame, labels: DataFrame, slot_bits: int = 26) -> DataFrame:

@@ -18,8 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from circulation.llm.labels import labelled, possibly_labelled
+
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+SCORE_STEPS = 4096
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -81,6 +84,10 @@ def base_failed() -> Column:
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
 
 
+def _base_failed(stats: np.ndarray) -> np.ndarray:
+    return (stats[:, 0] < LEAST_WORDS) | (100 * stats[:, 4] > MOST_REPEATED_PERCENT * stats[:, 0])
+
+
 def ratios(stats: np.ndarray) -> np.ndarray:
     """What the forest looks at: each statistic per word, so length is no anomaly."""
     stats = np.asarray(stats, float).reshape(-1, len(STATISTICS))
@@ -139,18 +146,16 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.path) / usual), causes.argmax(1)
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray, least_bad_share: float) -> float:
+def calibrate(good: np.ndarray, bad: np.ndarray, least_bad_share: float) -> float:
     """The lowest score from which on enough of the labelled rows are bad.
 
-    Infinite, so that nothing is rejected, if there is no such score.
+    Both arrays count rows by score, in equal steps from 0 to 1. Infinite, so
+    that nothing is rejected, if there is no such score.
     """
-    order = np.argsort(-scores, kind="stable")
-    scores, bad = scores[order], 1 - good[order]
-    share = np.cumsum(bad) / np.arange(1, len(bad) + 1)
-    # Equal scores are judged together, and a few rows are no evidence.
-    last = np.r_[scores[1:] != scores[:-1], True] if len(scores) else np.zeros(0, bool)
-    fits = np.flatnonzero(last & (share >= least_bad_share) & (np.arange(len(bad)) >= 4))
-    return float(scores[fits[-1]]) if len(fits) else float("inf")
+    bad_above, above = (np.cumsum(n[::-1])[::-1] for n in (bad, good + bad))
+    # A few rows are no evidence.
+    fits = np.flatnonzero((good + bad > 0) & (bad_above >= least_bad_share * above) & (above >= 5))
+    return float(fits[0] / len(good)) if len(fits) else float("inf")
 
 
 class RuleModel:
@@ -183,9 +188,7 @@ class RuleModel:
         @F.pandas_udf("boolean")
         def kept(texts: pd.Series) -> pd.Series:
             stats = np.array([statistics(t) for t in texts], np.int64).reshape(-1, 5)
-            failed = (stats[:, 0] < LEAST_WORDS) | (
-                100 * stats[:, 4] > MOST_REPEATED_PERCENT * stats[:, 0])
-            return pd.Series(~failed & ~model._anomaly(stats)[1])
+            return pd.Series(~_base_failed(stats) & ~model._anomaly(stats)[1])
 
         return kept(text)
 
@@ -194,23 +197,33 @@ def fit_rules(documents: DataFrame, labels: DataFrame, label: str = "quality",
               sample_rows: int = 8_000, least_bad_share: float = 0.97) -> RuleModel:
     """Grow the forest and calibrate its thresholds.
 
-    Both use at most ``sample_rows`` labelled documents, spread evenly by a
-    hash of their id; the forest does not see the labels. Documents are
+    The forest grows on at most ``sample_rows`` labelled documents, spread
+    evenly by a hash of their id, and does not see the labels. The thresholds
+    come from all labelled documents, whatever their number: documents are
     rejected from the lowest anomaly on at which at least ``least_bad_share``
-    of the labelled rows above it, odd in the same statistic, are bad. Without labelled rows only the fixed
-    rules reject.
+    of the labelled rows above it, odd in the same statistic, are bad. Without
+    labelled rows only the fixed rules reject.
     """
     chosen = labels.where(f"doc_id is not null and {label} in (0, 1)").orderBy(
         F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(sample_rows)
-    rows = (documents.select("doc_id", "text")
-            .join(F.broadcast(chosen.select("doc_id", F.col(label).alias("label"))), "doc_id")
-            .select("doc_id", "label", _statistics("text").alias("s")).select("doc_id", "label", "s.*")
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id")), "doc_id")
+            .select("doc_id", _statistics("text").alias("s")).select("doc_id", "s.*")
             .withColumn("failed", base_failed()).limit(2 * sample_rows).collect())
-    rows = sorted(r for r in rows if not r.failed)
-    values = ratios(np.array([r[2:7] for r in rows], float))
-    good = np.array([r.label for r in rows], float)
+    values = ratios(np.array([r[1:6] for r in sorted(rows) if not r.failed], float))
     forest = IsolationForest(values)
-    scores, causes = forest.score(values)
+
+    @F.pandas_udf("cause int, step int")
+    def place(texts: pd.Series) -> pd.DataFrame:
+        stats = np.array([statistics(t) for t in texts], np.int64).reshape(-1, len(STATISTICS))
+        score, cause = forest.score(ratios(stats))
+        return pd.DataFrame({"cause": np.where(_base_failed(stats), -1, cause),
+                             "step": np.minimum(score * SCORE_STEPS, SCORE_STEPS - 1).astype(int)})
+
+    # Placed before the join, so that no text is shuffled.
+    placed = possibly_labelled(documents, labels).select("doc_id", place("text").alias("place"))
+    counts = np.zeros((2, values.shape[1], SCORE_STEPS), np.int64)
+    for r in labelled(placed, labels, label, "place").groupBy("place", "label").count().collect():
+        if r.place.cause >= 0:
+            counts[int(r.label), r.place.cause, r.place.step] += r["count"]
     return RuleModel(forest, np.array([
-        calibrate(scores[causes == c], good[causes == c], least_bad_share)
-        for c in range(values.shape[1])]))
+        calibrate(good, bad, least_bad_share) for bad, good in zip(*counts)]))

@@ -175,6 +175,19 @@ def test_rules_reject_odd_documents_and_keep_the_others(spark):
     assert sum(r.kept for r in judged if r.doc_id % 8 == 0) <= 5
 
 
+def test_rule_thresholds_use_every_label(spark):
+    chance = random.Random(6)
+    word = lambda end="": "".join(chance.choices("abcdefgh", k=6)) + end
+    texts = [" ".join(word("$$$" if i % 40 == 0 else "#" * (chance.random() < 0.02)) for _ in range(80))
+             for i in range(2000)]
+    labels = spark.createDataFrame([(i, int(i % 40 > 0)) for i in range(2000)], "doc_id long, quality int")
+    docs = _documents(spark, texts)
+    model = rules.fit_rules(docs, labels, sample_rows=100)
+    judged = model.judge(rules.with_statistics(docs)).collect()
+    assert sum(r.kept for r in judged if r.doc_id % 40 == 0) <= 5
+    assert sum(r.kept for r in judged if r.doc_id % 40) >= 1940
+
+
 def test_line_marginals_equal_enumeration():
     chance = np.random.default_rng(1)
     lengths = np.array([3, 1, 4])
