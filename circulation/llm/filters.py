@@ -14,9 +14,13 @@ def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0
     return documents.where(model.score(F.col("text")) >= threshold)
 
 
-def regular_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return documents.where(rules.fit_rules(documents, labels).keeps(F.col("text")))
+def regular_documents(documents: DataFrame, labels: DataFrame, examples: DataFrame) -> DataFrame:
+    """Documents that pass the quality rules.
+
+    The rules learn from the labelled ones of ``examples(doc_id, text)``, which
+    must not be filtered by quality: without bad ones they would reject nothing.
+    """
+    return documents.where(rules.fit_rules(examples, labels).keeps(F.col("text")))
 
 
 def distinct_documents(documents: DataFrame, folder: str, shingle_words: int = 3,

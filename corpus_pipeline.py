@@ -21,7 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_regular(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return filters.regular_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return filters.regular_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"),
+                                     spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

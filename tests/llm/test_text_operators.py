@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from circulation.llm import encoding, labels, packing, quality, rules, tokenids, toxicity, unigram
 from circulation.llm.labels import Logistic
 
@@ -188,6 +189,20 @@ def test_rule_thresholds_use_every_label(spark):
     assert sum(r.kept for r in judged if r.doc_id % 40) >= 1940
 
 
+def test_rules_still_reject_after_the_quality_classifier(spark, tmp_path):
+    chance = random.Random(5)
+    word = lambda end="": "".join(chance.choices("abcdefgh", k=6)) + end
+    docs = _documents(spark, [" ".join(word("$$$" if i % 8 == 0 else "") for _ in range(80))
+                              for i in range(400)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 8 > 0)) for i in range(320)], "doc_id long, quality int") \
+        .write.parquet(str(tmp_path / "labels.parquet"))
+    # No labelled bad document is left, but ten odd ones without a label are.
+    left = docs.where("doc_id % 8 > 0 or doc_id >= 320")
+    kept = [r.doc_id for r in corpus_pipeline.keep_regular(spark, left, str(tmp_path)).collect()]
+    assert sum(i % 8 == 0 for i in kept) <= 1 and len(kept) >= 340
+
+
 def test_line_marginals_equal_enumeration():
     chance = np.random.default_rng(1)
     lengths = np.array([3, 1, 4])
