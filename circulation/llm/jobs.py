@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circulation.llm import decontaminate, packing, quality, rules, simhash, tokenids, toxicity
-from circulation.llm import unigram, warc
+from circulation.llm import decontaminate, exact, packing, phrases, quality, rules, simhash
+from circulation.llm import tokenids, toxicity, unigram, warc
 from circulation.llm.encoding import tokenizer_file
 from circulation.llm.labels import fold
 from circulation.session import new_folder, use_utc
@@ -93,3 +93,18 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     model = rules.fit_rules(documents, _table(spark, tables_dir, "labels"))
     return model.judge(rules.with_statistics(documents))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which of its exact copies stays."""
+    return exact.mark_duplicates(_table(spark, tables_dir, "documents"),
+                                 new_folder(spark, "exact")).select(
+        "doc_id", "keep_id", "group_size", "kept",
+        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    counted = phrases.frequent_phrases(_table(spark, tables_dir, "documents"),
+                                       new_folder(spark, "phrases"))
+    return phrases.top_collocations(phrases.score_collocations(counted))
