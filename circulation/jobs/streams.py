@@ -69,3 +69,12 @@ def request_volume_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _finish(sj.request_volume(spark, _log(spark, tables_dir, "commands"), f"{root}/state",
                               f"{root}/checkpoint"))
     return sj.read_request_volume(spark, f"{root}/state")
+
+
+def stream_overdue_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for loans that become overdue as the mixed request log streams in."""
+    t = Tables(spark, tables_dir)
+    root = new_folder(spark, "stream_overdue_alerts")
+    _finish(sj.stream_overdue_alerts(spark, _log(spark, tables_dir, "commands"), t.all_loans,
+                                     f"{root}/state", f"{root}/checkpoint"))
+    return sj.read_alerts(spark, f"{root}/state")

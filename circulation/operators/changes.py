@@ -127,7 +127,8 @@ def edit_books(books: DataFrame, edit_requests: DataFrame, stage: Stage = _ident
 
 def decide_loan_requests(loans: DataFrame, loan_requests: DataFrame,
                          order: str = "seq", distinct: bool = False,
-                         bound: int | None = None) -> DataFrame:
+                         bound: int | None = None,
+                         roll_keys: DataFrame | None = None) -> DataFrame:
     """Distinct loan requests with ``error`` filled by every check.
 
     A roll number is taken when its roll key equals that of a stored loan or
@@ -136,6 +137,7 @@ def decide_loan_requests(loans: DataFrame, loan_requests: DataFrame,
     earliest valid request wins unless the key is stored. ``distinct`` says
     the requests are already one row per ``seq``; ``bound``, when known, is
     an upper bound on their number (it sizes the broadcast of their keys).
+    ``roll_keys(_key)``, kept from earlier, spares keying every stored number.
     """
     reqs = loan_requests if distinct else distinct_requests(loan_requests)
     reqs = reqs.withColumn("error", forms.loan_form_error())
@@ -144,7 +146,7 @@ def decide_loan_requests(loans: DataFrame, loan_requests: DataFrame,
         if order != "seq" else reqs.filter(F.col("error").isNull()).select("seq", "roll_no"),
         "roll_no", "_key")
     firsts = valid.groupBy("_key").agg(F.min_by("seq", order).alias("seq"))
-    stored = with_roll_key(loans.select("roll_no"), "roll_no", "_key")
+    stored = roll_keys if roll_keys is not None else stored_roll_keys(loans)
     taken = present_keys(stored, "_key", firsts, "_key", bound=bound)
     winners = firsts.join(taken, "_key", "left_anti").select(
         "seq", F.lit(True).alias("_first"))
@@ -154,6 +156,11 @@ def decide_loan_requests(loans: DataFrame, loan_requests: DataFrame,
     ).drop("_first")
 
 
+def stored_roll_keys(loans: DataFrame) -> DataFrame:
+    """``_key`` of every loan's student number."""
+    return with_roll_key(loans.select("roll_no"), "roll_no", "_key").select("_key")
+
+
 def new_loan_rows(numbered: DataFrame) -> DataFrame:
     """Accepted loan requests as loan rows: borrowed at receipt, still open."""
     return numbered.filter(F.col("id").isNotNull()).select(
@@ -162,17 +169,18 @@ def new_loan_rows(numbered: DataFrame) -> DataFrame:
 
 
 def add_loans(loans: DataFrame, loan_requests: DataFrame, last_id=None,
-              stage: Stage = _identity):
+              stage: Stage = _identity, roll_keys: DataFrame | None = None):
     """Record the valid new loans, one loan per student number ever.
 
     ``loans`` holds every stored loan (both schemas). Ids continue from
-    ``last_id`` (default: greatest stored id) in ``seq`` order.
+    ``last_id`` (default: greatest stored id) in ``seq`` order. ``roll_keys``
+    as in ``decide_loan_requests``.
     """
     if last_id is None:
         last_id = greatest_id(loans)
     # Numbering reads its input twice; the decisions (which scan every stored
     # roll number) are materialized first so that scan runs once.
-    decided = stage(decide_loan_requests(loans, loan_requests))
+    decided = stage(decide_loan_requests(loans, loan_requests, roll_keys=roll_keys))
     numbered = stage(assign_ids(decided, F.col("error").isNull(), last_id))
     cols = [f.name for f in LOANS.fields]
     return loans.select(*cols).unionByName(new_loan_rows(numbered)), _outcomes(numbered)

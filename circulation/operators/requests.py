@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from circulation.operators.running import RANGES_WIDTH, carried_in
+
 
 def distinct_requests(log: DataFrame) -> DataFrame:
     """One row per ``seq``.
@@ -34,11 +36,8 @@ def late_requests(log: DataFrame) -> DataFrame:
     ranged = reqs.withColumn("_range", F.floor(F.col("seq") / F.lit(SEQ_RANGE)))
     # Greatest ts of each range, then the greatest of all earlier ranges.
     per_range = ranged.groupBy("_range").agg(F.max("ts").alias("_range_max"))
-    carried = per_range.select(
-        "_range",
-        F.max("_range_max").over(
-            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_carried"))
+    carried = carried_in(per_range, "_range", F.floor(F.col("_range") / F.lit(RANGES_WIDTH)),
+                         "_range_max", "_carried", F.max, F.greatest).drop("_range_max")
     within = Window.partitionBy("_range").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, -1)
     prior = ranged.join(carried, "_range").withColumn(

@@ -61,6 +61,9 @@ COMMAND_OUTCOMES = _struct(
     ("seq", _L), ("op", _S), ("id", _L), ("status", _S), ("message", _S)
 )
 
+ALERTS = _struct(("id", _L), ("name", _S), ("roll_no", _S), ("book_title", _S),
+                 ("overdue_from", _TS), ("alert_seq", _L))
+
 TABLES = {
     "books": BOOKS,
     "loans": LOANS,

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from circulation.operators import changes, commands
+from circulation.operators import alerts, changes, commands
+from circulation.schemas import ALERTS, BOOKS
 from circulation.session import use_utc
 from circulation.sources.sinks import complete_folders, mark_complete, read_marker
 from circulation.streaming import state
@@ -44,32 +45,55 @@ def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
+def _keep_state(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, initial, step,
+                available_now: bool, late: str, added=()) -> StreamingQuery:
+    def process(batch: DataFrame, batch_id: int) -> None:
+        state.run_batch(spark, target, batch, batch_id, initial, step,
+                        state.stream_id(spark, checkpoint), late, added)
+
+    return _start(stream, process, checkpoint, available_now)
+
+
+def _new_keys(loans: DataFrame) -> DataFrame:
+    """Keys of student numbers, kept so that no batch keys the stored loans again."""
+    return changes.stored_roll_keys(loans)
+
+
 def stream_commands(spark: SparkSession, stream: DataFrame, books: DataFrame, loans: DataFrame,
-                    target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Apply a stream of mixed requests; each batch writes books, loans, outcomes."""
+                    target: str, checkpoint: str, available_now: bool = True,
+                    late: str = state.STOP) -> StreamingQuery:
+    """Apply a stream of mixed requests; each batch writes books, loans, outcomes.
+
+    ``late`` says what happens to a request that arrives after a later one was
+    answered: ``"stop"`` the stream or ``"refuse"`` the request.
+    """
     use_utc(spark)
 
     def initial():
-        return {"books": books, "loans": loans}, {
+        return {"books": books, "loans": loans, "roll_keys": _new_keys(loans)}, {
             "last_book_id": changes.greatest_id(books),
             "last_loan_id": changes.greatest_id(loans)}
 
     def step(tables, requests, marker, materialize):
         result = commands.apply_commands(
             tables["books"], tables["loans"], requests, marker["last_book_id"],
-            marker["last_loan_id"], stage=materialize)
+            marker["last_loan_id"], stage=materialize, roll_keys=tables["roll_keys"])
         ids = result.last_ids.first().asDict()
-        return {"books": result.books, "loans": result.loans,
-                "outcomes": result.outcomes}, ids
+        return {"books": result.books, "loans": result.loans, "outcomes": result.outcomes,
+                "roll_keys": _new_keys(_created(result))}, ids
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state.run_batch(spark, target, batch, batch_id, initial, step)
+    return _keep_state(spark, stream, target, checkpoint, initial, step, available_now, late,
+                       ["roll_keys"])
 
-    return _start(stream, process, checkpoint, available_now)
+
+def _created(result: commands.CommandResult) -> DataFrame:
+    """Requests that created a loan, with its id."""
+    return result.decisions.where("op = 'add_loan' and error is null")
 
 
 def stream_returns(spark: SparkSession, stream: DataFrame, loans: DataFrame, target: str,
-                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                   checkpoint: str, available_now: bool = True,
+                   late: str = state.STOP) -> StreamingQuery:
     """Apply a stream of return requests; each batch writes loans and outcomes."""
     use_utc(spark)
 
@@ -80,31 +104,82 @@ def stream_returns(spark: SparkSession, stream: DataFrame, loans: DataFrame, tar
         new_loans, outcomes = changes.return_loans(tables["loans"], requests, stage=materialize)
         return {"loans": new_loans, "outcomes": outcomes}, {}
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state.run_batch(spark, target, batch, batch_id, initial, step)
-
-    return _start(stream, process, checkpoint, available_now)
+    return _keep_state(spark, stream, target, checkpoint, initial, step, available_now, late)
 
 
 def stream_loan_requests(spark: SparkSession, stream: DataFrame, loans: DataFrame, target: str,
-                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                         checkpoint: str, available_now: bool = True,
+                         late: str = state.STOP) -> StreamingQuery:
     """Accept or reject new-loan requests as they arrive, ids carried across batches."""
     use_utc(spark)
 
     def initial():
-        return {"loans": loans}, {"last_loan_id": changes.greatest_id(loans)}
+        return {"loans": loans, "roll_keys": _new_keys(loans)}, {
+            "last_loan_id": changes.greatest_id(loans)}
 
     def step(tables, requests, marker, materialize):
         new_loans, outcomes = changes.add_loans(
-            tables["loans"], requests, marker["last_loan_id"], stage=materialize)
+            tables["loans"], requests, marker["last_loan_id"], stage=materialize,
+            roll_keys=tables["roll_keys"])
+        outcomes = materialize(outcomes)
         accepted = outcomes.agg(F.max("id")).first()[0]
         last = max(int(marker["last_loan_id"]), int(accepted or 0))
-        return {"loans": new_loans, "outcomes": outcomes}, {"last_loan_id": last}
+        keys = _new_keys(requests.join(outcomes.where("status = 'success'"), "seq", "left_semi"))
+        return {"loans": new_loans, "outcomes": outcomes, "roll_keys": keys}, {"last_loan_id": last}
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state.run_batch(spark, target, batch, batch_id, initial, step)
+    return _keep_state(spark, stream, target, checkpoint, initial, step, available_now, late,
+                       ["roll_keys"])
 
-    return _start(stream, process, checkpoint, available_now)
+
+def stream_overdue_alerts(spark: SparkSession, stream: DataFrame, loans: DataFrame, target: str,
+                          checkpoint: str, available_now: bool = True,
+                          late: str = state.STOP) -> StreamingQuery:
+    """Alert once for each loan that becomes overdue, while mixed requests stream in.
+
+    The clock is the greatest receipt time so far. ``read_alerts`` gives the
+    alerts: each names the request that brought the clock to the loan's overdue
+    moment while it was still out. The loans kept here are those that later
+    requests may return or repeat; a loan whose moment has passed is never
+    looked at again, because the marker keeps the clock.
+    """
+    use_utc(spark)
+    loan_ops = ("add_loan", "return_loan")
+
+    def initial():
+        return {"loans": loans, "roll_keys": _new_keys(loans)}, {
+            "last_loan_id": changes.greatest_id(loans)}
+
+    def step(tables, requests, marker, materialize):
+        no_books = spark.createDataFrame([], BOOKS)
+        result = commands.apply_commands(
+            no_books, tables["loans"], requests.where(F.col("op").isin(*loan_ops)), 0,
+            marker["last_loan_id"], stage=materialize, roll_keys=tables["roll_keys"])
+        created = _created(result)
+        clock = marker.get("clock")
+        found = alerts.overdue_alerts(
+            tables["loans"], created.select("id", "name", "roll_no", "book_title", "ts", "seq"),
+            result.decisions.where("op = 'return_loan' and error is null").select("id", "seq"),
+            requests.select("seq", "ts"), clock)
+        latest = requests.agg(F.max(F.unix_micros("ts"))).first()[0]
+        return {"loans": result.loans, "alerts": found, "roll_keys": _new_keys(created),
+                "outcomes": requests.select("seq", "op")}, {
+            "last_loan_id": result.last_ids.first()["last_loan_id"],
+            "clock": max((t for t in (clock, latest) if t is not None), default=None)}
+
+    def empty_alerts():
+        tables, marker = initial()
+        return tables | {"alerts": spark.createDataFrame([], ALERTS)}, marker
+
+    return _keep_state(spark, stream, target, checkpoint, empty_alerts, step, available_now, late,
+                       ["roll_keys", "alerts"])
+
+
+def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """Alerts of every completed micro-batch."""
+    folders = complete_folders(spark, target, state.PREFIX)
+    if not folders:
+        return spark.createDataFrame([], ALERTS)
+    return spark.read.schema(ALERTS).parquet(*[f"{f}/alerts" for f in folders])
 
 
 def stream_dedupe(spark: SparkSession, stream: DataFrame, output: str, checkpoint: str,
@@ -133,10 +208,10 @@ def request_volume(spark: SparkSession, stream: DataFrame, target: str, checkpoi
     use_utc(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        folder = state.batch_folder(target, batch_id)
-        if folder in complete_folders(spark, target, state.PREFIX):
+        source = state.stream_id(spark, checkpoint)
+        folder, earlier, complete = state.place_batch(spark, target, source, batch_id)
+        if complete:
             return
-        earlier = state.earlier_folders(spark, target, batch_id)
         answered = read_marker(spark, earlier[-1]).get("answered_max") if earlier else None
         state.new_requests(spark, batch.select("seq", "ts", "op"), earlier, answered) \
             .write.mode("overwrite").parquet(f"{folder}/outcomes")
@@ -145,7 +220,7 @@ def request_volume(spark: SparkSession, stream: DataFrame, target: str, checkpoi
             .agg(F.count(F.lit(1)).alias("requests")) \
             .write.mode("overwrite").parquet(f"{folder}/counts")
         highest = counted.agg(F.max("seq")).first()[0]
-        mark_complete(spark, folder, {"batch_id": batch_id, "answered_max": max(
+        mark_complete(spark, folder, {"batch_id": batch_id, "stream": source, "answered_max": max(
             (v for v in (answered, highest) if v is not None), default=None)})
 
     return _start(stream, process, checkpoint, available_now)

@@ -1,16 +1,22 @@
 """Versioned state folders for ``foreachBatch`` jobs.
 
-Micro-batch ``n`` reads the newest complete folder of an earlier batch and
-writes its own folder ``batch=<n>`` holding the new tables, the outcomes of
-its own requests and a marker (greatest ids, complete flag) written last. A
-retry of batch ``n`` leaves the folder alone if it has its marker, and else
-writes it anew from the same input, so a batch processed twice gives the same
-result, and readers only ever see folders whose marker exists. Requests already answered in an earlier folder (a copy
-delivered again later) are dropped with an anti-join on ``seq``.
+Each micro-batch reads the newest complete folder and writes the next one,
+``batch=<n>``, holding the new tables, the outcomes of its own requests and a
+marker (greatest ids, complete flag) written last. A retry of a batch leaves
+its folder alone if it has its marker, and else writes it anew from the same
+input, so a batch processed twice gives the same result, and readers only ever
+see folders whose marker exists. Requests already answered in an earlier folder
+(a copy delivered again later) are dropped with an anti-join on ``seq``.
+
+Streams count their batches from 0. The marker names the stream, so that one
+started with a new checkpoint continues after the folders it finds instead of
+taking its first batches for theirs.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +26,8 @@ from circulation.operators.requests import distinct_requests
 from circulation.sources.sinks import Scratch, complete_folders, mark_complete, read_marker
 
 PREFIX = "batch="
+STOP, REFUSE = "stop", "refuse"
+TOO_LATE = "Arrived after a later request was answered"
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -30,8 +38,24 @@ def batch_number(folder: str) -> int:
     return int(folder.rstrip("/").rsplit(PREFIX, 1)[1])
 
 
-def earlier_folders(spark: SparkSession, root: str, batch_id: int) -> list[str]:
-    return [f for f in complete_folders(spark, root, PREFIX) if batch_number(f) < batch_id]
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint, across restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def place_batch(spark: SparkSession, root: str, stream: str | None,
+                batch_id: int) -> tuple[str, list[str], bool]:
+    """The folder of a stream's batch, those before it, and whether it is complete."""
+    folders = complete_folders(spark, root, PREFIX)
+    number = batch_id
+    if folders:
+        newest, marker = batch_number(folders[-1]), read_marker(spark, folders[-1])
+        if marker.get("stream") == stream:
+            number = newest + batch_id - marker["batch_id"]
+        else:
+            number = newest + 1
+    folder = batch_folder(root, number)
+    return folder, [f for f in folders if batch_number(f) < number], folder in folders
 
 
 def newest_complete(spark: SparkSession, root: str) -> str | None:
@@ -64,7 +88,8 @@ def require_order(requests: DataFrame, answered_max: int | None) -> None:
     if first is not None and first < answered_max:
         raise OutOfOrderError(
             f"request {first} arrived after request {answered_max} was answered; "
-            "let one micro-batch take all waiting files, or deliver them in seq order")
+            "let one micro-batch take all waiting files, deliver them in seq order, or restart "
+            f"the stream with late={REFUSE!r}")
 
 
 def new_requests(spark: SparkSession, batch: DataFrame, earlier: list[str],
@@ -93,35 +118,52 @@ Step = Callable[[dict, DataFrame, dict, Callable[[DataFrame], DataFrame]], tuple
 
 
 def run_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
-              initial: Callable[[], tuple[dict, dict]], step: Step) -> str:
+              initial: Callable[[], tuple[dict, dict]], step: Step, stream: str | None = None,
+              late: str = STOP, added: Sequence[str] = ()) -> str:
     """Apply ``step`` to the state left by the newest complete earlier batch.
 
     ``initial()`` gives ``(tables, marker)`` before the first batch;
     ``step(tables, requests, marker, materialize)`` returns
     ``(new_tables, new_marker)``, where ``new_tables`` must include
     ``outcomes``; ``materialize`` writes an intermediate frame to a scratch
-    folder of this batch, removed once the batch folder is written.
+    folder of this batch, removed once the batch folder is written. Of the
+    tables named in ``added`` a batch writes only new rows; ``step`` is given
+    those of all batches.
+
+    A request that arrives after a later one was answered stops the stream, or
+    gets an outcome of its own (``TOO_LATE``) if ``late`` is ``"refuse"``.
     """
-    folder = batch_folder(root, batch_id)
-    if folder in complete_folders(spark, root, PREFIX):
+    folder, earlier, complete = place_batch(spark, root, stream, batch_id)
+    if complete:
         return folder
-    earlier = earlier_folders(spark, root, batch_id)
     if earlier:
         last = earlier[-1]
         marker = read_marker(spark, last)
-        tables = {name: spark.read.parquet(f"{last}/{name}") for name in marker["tables"].split(",")}
+        tables = {name: spark.read.parquet(f"{last}/{name}")
+                  for name in marker["tables"].split(",") if name}
+        tables |= {name: spark.read.parquet(*[f"{f}/{name}" for f in earlier]) for name in added}
     else:
         tables, marker = initial()
     answered_max = marker.get("answered_max") if earlier else None
     with Scratch(spark, f"{folder}-scratch") as tmp:
         requests = tmp.materialize(new_requests(spark, batch, earlier, answered_max))
+        refused = None
+        if late == REFUSE and answered_max is not None:
+            refused = requests.where(F.col("seq") < answered_max)
+            requests = requests.where(F.col("seq") > answered_max)
         require_order(requests, answered_max)
         new_tables, new_marker = step(tables, requests, marker, tmp.materialize)
+        if refused is not None:
+            known = [c for c in ("seq", "op") if c in new_tables["outcomes"].columns]
+            new_tables["outcomes"] = new_tables["outcomes"].unionByName(refused.select(
+                *known, F.lit("error").alias("status"), F.lit(TOO_LATE).alias("message")), True)
         for name, df in new_tables.items():
+            if name in added and not earlier:
+                df = tables[name].unionByName(df)
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
         batch_max = requests.agg(F.max("seq")).first()[0]
     highest = max([v for v in (answered_max, batch_max) if v is not None], default=None)
-    kept = ",".join(n for n in new_tables if n != "outcomes")
-    mark_complete(spark, folder, dict(new_marker, tables=kept, batch_id=batch_id,
+    kept = ",".join(n for n in new_tables if n != "outcomes" and n not in added)
+    mark_complete(spark, folder, dict(new_marker, tables=kept, batch_id=batch_id, stream=stream,
                                       answered_max=highest))
     return folder

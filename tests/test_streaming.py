@@ -155,7 +155,9 @@ def test_deleted_newest_id_is_not_reused_in_a_later_batch(spark, tmp_path):
     for i, row in enumerate([command(1, "delete_book", book_id=2),
                              command(2, "add_book", title="Atlas", author="C", price="3")]):
         table = pa.Table.from_pylist([dict(zip(arrow_schema.names, row))], schema=arrow_schema)
-        pq.write_table(table, inbox / f"part-{i:03d}.parquet")
+        path = inbox / f"part-{i:03d}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     root = str(tmp_path / "state")
     stream = sj.read_log_stream(spark, str(inbox), schemas.COMMANDS, files_per_batch=1)
     _run(sj.stream_commands(spark, stream, books, loans, root, str(tmp_path / "ck")))
@@ -215,3 +217,59 @@ def test_out_of_order_requests_stop_and_finished_batches_stay(spark, tables, tmp
     with pytest.raises(state.OutOfOrderError):
         state.run_batch(spark, root, log.filter(F.col("seq") <= middle), 1, initial, step)
     assert state.complete_folders(spark, root) == [folder]
+
+
+def _inbox(tmp_path, source, parts):
+    folder = tmp_path / f"inbox-{parts}"
+    folder.mkdir()
+    return str(folder), _split_log(source, str(folder), parts=parts)
+
+
+def test_a_new_checkpoint_answers_every_request_once(spark, tables, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001", "return_requests.parquet")
+    inbox, paths = _inbox(tmp_path, source, 3)
+    held = str(tmp_path / "held.parquet")
+    os.rename(paths[2], held)
+    root = str(tmp_path / "state")
+
+    def run(checkpoint):
+        stream = sj.read_log_stream(spark, inbox, schemas.RETURN_REQUESTS, files_per_batch=1)
+        _run(sj.stream_returns(spark, stream, tables.all_loans, root, str(tmp_path / checkpoint)))
+
+    run("first")
+    os.rename(held, paths[2])
+    run("second")
+    expected, outcomes = changes.return_loans(tables.all_loans, tables.return_requests)
+    got = sj.read_state_outcomes(spark, root)
+    assert rows(got.collect()) == rows(outcomes.collect())
+    assert rows(sj.read_state_table(spark, root, "loans").collect()) == rows(expected.collect())
+
+
+def test_a_stream_goes_on_after_a_late_request(spark, tables, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001", "commands.parquet")
+    inbox, paths = _inbox(tmp_path, source, 2)
+    # The later half arrives first.
+    os.utime(paths[1], (1_600_000_000, 1_600_000_000))
+    root, checkpoint = str(tmp_path / "state"), str(tmp_path / "ck")
+
+    def start(**options):
+        stream = sj.read_log_stream(spark, inbox, schemas.COMMANDS, files_per_batch=1)
+        return sj.stream_commands(spark, stream, tables.books, tables.all_loans, root, checkpoint,
+                                  **options)
+
+    with pytest.raises(Exception, match="arrived after request"):
+        start().awaitTermination()
+    _run(start(late="refuse"))
+    outcomes = sj.read_state_outcomes(spark, root, schemas.COMMAND_OUTCOMES).collect()
+    assert len(outcomes) == distinct_requests(tables.commands).count()
+    early = {r[0] for r in pq.read_table(paths[1], columns=["seq"]).to_pandas().itertuples(index=False)}
+    assert {r.seq for r in outcomes if r.message == state.TOO_LATE} == \
+        {r.seq for r in outcomes if r.seq not in early}
+
+
+def test_later_batches_do_not_key_stored_loans_again(spark, tables):
+    keys = spark.createDataFrame([], "_key string")
+    decided = changes.decide_loan_requests(tables.all_loans, tables.loan_requests, bound=10,
+                                           roll_keys=keys)
+    plan = decided._jdf.queryExecution().executedPlan().toString()
+    assert "loan_requests.parquet" in plan and "loans_v1.parquet" not in plan
