@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from circulation.jobs.common import SNAPSHOT_AS_OF, Tables, as_of_column
 from circulation.operators.requests import distinct_requests, late_requests as _late
-from circulation.plans import activity, quality
+from circulation.plans import activity, demand, quality
 from circulation.session import new_folder
 from circulation.sources.sinks import write_table
 
@@ -52,6 +52,17 @@ def title_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.title_availability(t.books, t.all_loans)
 
 
+def overdue_trend(spark: SparkSession, tables_dir: str, last_day: str = "2026-06-30") -> DataFrame:
+    """Loans out and overdue at the end of every day."""
+    return demand.overdue_trend(Tables(spark, tables_dir).all_loans, last_day)
+
+
+def peak_title_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most loans out at once per catalogue title, and the copies that lacked."""
+    t = Tables(spark, tables_dir)
+    return demand.peak_title_demand(t.books, t.all_loans)
+
+
 def author_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: catalogue entries and price statistics."""
     return activity.author_catalog_summary(Tables(spark, tables_dir).books)

@@ -13,6 +13,7 @@ from there, and everything else from the tables folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from circulation import schemas
 from circulation.jobs.common import LOG_END, Tables, as_of_column
 from circulation.operators import changes, commands
-from circulation.plans import reports
+from circulation.plans import history, reports
 from circulation.session import new_folder
 from circulation.sources.sinks import Scratch, mark_complete, write_table
 
@@ -99,8 +100,11 @@ def run_edit_books(spark: SparkSession, tables_dir: str, folder: str | None = No
 
 
 def run_apply_commands(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                       after: Sequence[str] = ()) -> str:
-    """Apply the whole mixed request log; write books, loans, outcomes, ids."""
+                       after: Sequence[str] = (), keep_changes: bool = False) -> str:
+    """Apply the whole mixed request log; write books, loans, outcomes, ids.
+
+    ``keep_changes`` also writes the log of changes that past states are rebuilt from.
+    """
     t = Tables(spark, tables_dir, after)
     last = max(_greatest(t.books), t.last_id("last_book_id"))
     folder = folder or new_folder(spark, "apply_commands")
@@ -108,8 +112,10 @@ def run_apply_commands(spark: SparkSession, tables_dir: str, folder: str | None
         result = commands.apply_commands(t.books, t.all_loans, t.commands, last,
                                          stage=tmp.materialize)
         ids = result.last_ids.first().asDict()
-        return _finish(spark, folder, {"outcomes": result.outcomes, "books": result.books,
-                                       "loans": result.loans}, ids)
+        tables = {"outcomes": result.outcomes, "books": result.books, "loans": result.loans}
+        if keep_changes:
+            tables["changes"] = history.change_log(result.decisions)
+        return _finish(spark, folder, tables, ids)
 
 
 def _read(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
@@ -203,6 +209,38 @@ def loans_after_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, run_apply_commands(spark, tables_dir), "loans", schemas.LOANS)
 
 
+def loans_as_of(spark: SparkSession, tables_dir: str,
+                as_of: str = "2026-08-15 12:00:00") -> DataFrame:
+    """The loans table as it stood at a past instant, rebuilt from the kept changes."""
+    folder = run_apply_commands(spark, tables_dir, keep_changes=True)
+    return history.loans_as_of(Tables(spark, tables_dir).all_loans, _read(spark, folder, "changes"),
+                               as_of_column(as_of))
+
+
+def book_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that each book has had, from the kept changes."""
+    folder = run_apply_commands(spark, tables_dir, keep_changes=True)
+    return history.book_history(Tables(spark, tables_dir).books, _read(spark, folder, "changes"))
+
+
+# The form batches in the order they run, each with the column its outcomes name a row by.
+FORM_JOBS = {"delete_books": (run_delete_books, "book_id"), "add_books": (run_add_books, "id"),
+             "edit_books": (run_edit_books, "book_id"), "add_loans": (run_add_loans, "id"),
+             "return_loans": (run_return_loans, "id")}
+
+
+def run_change_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes of the five form batches, each run on the tables the last one wrote."""
+    folders: list[str] = []
+    parts = []
+    for job, (run, named_by) in FORM_JOBS.items():
+        folders.append(run(spark, tables_dir, after=folders))
+        parts.append(_read(spark, folders[-1], "outcomes").select(
+            F.lit(job).alias("job"), "seq",
+            F.when(F.col("status") == "success", F.col(named_by)).alias("id"), "status", "message"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per op, status and message after applying the mixed log."""
     outcomes = apply_commands(spark, tables_dir)

@@ -24,6 +24,7 @@ JOBS = {
     "rolling_7day_borrows": analytics.rolling_7day_borrows,
     "top_titles_per_month": analytics.top_titles_per_month,
     "title_availability": analytics.title_availability,
+    "overdue_trend": analytics.overdue_trend,
     "author_catalog_summary": analytics.author_catalog_summary,
     "loan_duration_histogram": analytics.loan_duration_histogram,
     "validate_books_table": analytics.validate_books_table,
