@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from circulation import schemas
 from circulation.jobs.common import LOG_END, Tables, as_of_column
 from circulation.operators import changes, commands
-from circulation.plans import history, reports
+from circulation.plans import history, nightly, reports
 from circulation.session import new_folder
 from circulation.sources.sinks import Scratch, mark_complete, write_table
 
@@ -276,20 +276,22 @@ DAY_SPLITS = 16
 
 def run_daily_command_batches(spark: SparkSession, tables_dir: str,
                               folder: str | None = None) -> str:
-    """Replay the log as nightly batches; write each day's outcomes and the
-    final tables, partitioned so that every day has its own folder."""
-    from circulation.plans.nightly import daily_batches
+    """Replay the log as nightly batches.
 
+    ``nights`` holds a folder per day with the outcomes of its requests and the
+    rows that they set, from which the tables after any night can be rebuilt;
+    the tables after the last night are written in full.
+    """
     t = Tables(spark, tables_dir)
     folder = folder or new_folder(spark, "daily_batches")
     with _scratch(spark, folder) as tmp:
-        summary, res = daily_batches(t.books, t.all_loans, t.commands, stage=tmp.materialize)
-        res.decisions.select(
-            "seq", "op", "id", changes.status_of(F.col("error")).alias("status"),
-            F.col("error").alias("message"), F.col("_pos.day").alias("batch_date"),
-            F.pmod(F.col("seq"), F.lit(DAY_SPLITS)).alias("_split")) \
+        summary, res = nightly.daily_batches(t.books, t.all_loans, t.commands,
+                                             stage=tmp.materialize)
+        split = F.pmod(F.col("seq"), F.lit(DAY_SPLITS))
+        nightly.night_rows(res.decisions).withColumns(
+            {"batch_date": F.to_date("ts"), "version": F.lit(0), "_split": split}) \
             .repartition("batch_date", "_split").drop("_split") \
-            .write.partitionBy("batch_date").parquet(f"{folder}/outcomes")
+            .write.partitionBy("batch_date", "version").parquet(f"{folder}/nights")
         write_table(summary, f"{folder}/summary")
         write_table(res.books, f"{folder}/books")
         write_table(res.loans, f"{folder}/loans")
@@ -300,3 +302,14 @@ def run_daily_command_batches(spark: SparkSession, tables_dir: str,
 def daily_command_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day summary of the request log replayed as nightly batches."""
     return _read(spark, run_daily_command_batches(spark, tables_dir), "summary")
+
+
+def rerun_night(spark: SparkSession, tables_dir: str, batch_date: str = "2026-08-15") -> DataFrame:
+    """Outcomes of one night that is run again after the whole log was replayed."""
+    t = Tables(spark, tables_dir)
+    folder = run_daily_command_batches(spark, tables_dir)
+    with Scratch(spark, f"{folder}-rerun-scratch") as tmp:
+        night = nightly.rerun_night(t.books, t.all_loans, t.commands, f"{folder}/nights",
+                                    batch_date, tmp)
+    return night.select("seq", "op", "id", changes.status_of(F.col("message")).alias("status"),
+                        "message")

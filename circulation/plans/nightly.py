@@ -10,11 +10,13 @@ day of changes (books added and deleted, loans created and closed).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from circulation.operators import commands as cmd
 from circulation.operators.joins import sized_for_broadcast
+from circulation.plans import history
+from circulation.sources.sinks import Scratch, list_folders, mark_complete, path_exists, read_marker
 
 
 def _day(pos: str) -> F.Column:
@@ -79,10 +81,54 @@ def daily_batches(books: DataFrame, loans: DataFrame, log: DataFrame, stage=None
     return summary, res
 
 
-def nightly_batch(books: DataFrame, loans: DataFrame, day_log: DataFrame,
-                  last_book_id: int, last_loan_id: int) -> cmd.CommandResult:
-    """One night: apply one day's requests to the previous night's tables."""
-    return cmd.apply_commands(books, loans, day_log, last_book_id, last_loan_id)
+def night_rows(decisions: DataFrame) -> DataFrame:
+    """What each night answered and changed: the log of changes with its messages."""
+    return history.change_log(decisions, F.col("error").alias("message"))
+
+
+def night_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Complete versions of every night under ``root``, oldest first, by date.
+
+    The first version comes with the whole replay, each later one from a rerun.
+    """
+    nights: dict[str, list[str]] = {}
+    for folder in list_folders(spark, root, "batch_date="):
+        versions = [v for v in list_folders(spark, folder, "version=")
+                    if v.endswith("=0") or path_exists(spark, f"{v}/_SUCCESS")]
+        nights[folder.rpartition("=")[2]] = sorted(versions, key=lambda v: int(v.rpartition("=")[2]))
+    return nights
+
+
+def rerun_night(books: DataFrame, loans: DataFrame, log: DataFrame, root: str, day: str,
+                scratch: Scratch) -> DataFrame:
+    """Run the night of ``day`` (YYYY-MM-DD) again and return its rows.
+
+    Each night's folder under ``root`` keeps what the night changed. The tables
+    that the night before left are the stored ones with the changes of all
+    earlier nights, so neither this night's former version nor later nights
+    play a part. The new version is written beside the old one and counts once
+    complete; no other folder is touched.
+    """
+    spark = log.sparkSession
+    nights = night_folders(spark, root)
+    earlier = [versions[-1] for date, versions in nights.items() if date < day and versions]
+    last_ids = [int(table.agg(F.max("id")).first()[0] or 0) for table in (books, loans)]
+    if earlier:
+        # The date is part of the path and orders the changes of different nights.
+        past = spark.read.option("basePath", root).parquet(*earlier)
+        order = F.struct("batch_date", "seq")
+        used = past.groupBy("op").agg(F.max("id").alias("id")).collect()
+        last_ids = [max(last, *(row.id or 0 for row in used if row.op == op), 0)
+                    for last, op in zip(last_ids, ("add_book", "add_loan"))]
+        books = scratch.materialize(history.books_after(books, past, order))
+        loans = scratch.materialize(history.loans_after(loans, past, order))
+    result = cmd.apply_commands(books, loans, log.where(F.to_date("ts") == F.lit(day).cast("date")),
+                                *last_ids, stage=scratch.materialize)
+    versions = nights.get(day, [])
+    number = int(versions[-1].rpartition("=")[2]) + 1 if versions else 0
+    folder = f"{root.rstrip('/')}/batch_date={day}/version={number}"
+    night_rows(result.decisions).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def replay_nights(books: DataFrame, loans: DataFrame, log: DataFrame, root: str,
@@ -96,8 +142,6 @@ def replay_nights(books: DataFrame, loans: DataFrame, log: DataFrame, root: str,
     every plan one night deep; a rerun of a night rewrites its own folder from
     the same input. Returns the folders in date order.
     """
-    from circulation.sources.sinks import mark_complete, read_marker
-
     spark = log.sparkSession
     day_of = F.to_date("ts")
     if days is None:
@@ -109,7 +153,7 @@ def replay_nights(books: DataFrame, loans: DataFrame, log: DataFrame, root: str,
     folders = []
     for day in days:
         folder = f"{root.rstrip('/')}/batch_date={day.isoformat()}"
-        res = nightly_batch(books, loans, log.filter(day_of == F.lit(day)), last_book, last_loan)
+        res = cmd.apply_commands(books, loans, log.filter(day_of == F.lit(day)), last_book, last_loan)
         for name, df in (("outcomes", res.outcomes), ("books", res.books), ("loans", res.loans)):
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
         ids = res.last_ids.first().asDict()

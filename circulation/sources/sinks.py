@@ -37,6 +37,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Folders directly under ``root`` whose name starts with ``prefix``, by name."""
+    if not path_exists(spark, root):
+        return []
+    fs, hroot = _fs(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(hroot) if status.isDirectory()]
+    return [f"{root.rstrip('/')}/{name}" for name in sorted(names) if name.startswith(prefix)]
+
+
 def mark_complete(spark: SparkSession, folder: str, values: dict) -> None:
     """Write the one-row marker table that makes ``folder`` complete."""
     known = {name: value for name, value in values.items() if value is not None}

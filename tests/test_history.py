@@ -6,12 +6,14 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from circulation.functions.timecalc import instant
 from circulation.jobs import analytics, changes
 from circulation.jobs.common import Tables
-from circulation.plans import demand, history
+from circulation.plans import demand, history, nightly
 from circulation.schemas import BOOKS, LOANS
+from circulation.sources.sinks import Scratch
 from tests import model
 
 UTC = dt.timezone.utc
@@ -166,3 +168,36 @@ def test_trend_counts_at_midnight(spark):
         expected[(end - day).date()] = (len(out), sum(b + 8 * day <= end for b in out))
     assert got == expected
     assert demand.overdue_trend(loans.limit(0), "2026-05-12").count() == 0
+
+
+def _files(root):
+    return {os.path.join(d, f): open(os.path.join(d, f), "rb").read()
+            for d, _, names in os.walk(root) for f in names}
+
+
+def test_a_night_run_again_gives_the_same_rows(spark, folder, tmp_path):
+    """Each rerun equals the model that stops after that night; other nights keep their files."""
+    by_day = defaultdict(list)
+    for request in model.distinct_by_seq(_rows(folder, "commands")):
+        by_day[model.to_utc(request["ts"]).date().isoformat()].append(request)
+    days = sorted(by_day)
+    library = model.Library(_rows(folder, "books"), _stored_loans(folder))
+    expected = {}
+    for day in days:
+        expected[day] = {(r["seq"], r["op"], *library.apply(r)) for r in by_day[day]}
+    t = Tables(spark, folder)
+    root = changes.run_daily_command_batches(spark, folder, str(tmp_path / "run")) + "/nights"
+    before = _files(root)
+    for i, day in enumerate([days[0], days[len(days) // 2], days[len(days) // 2], "2030-01-01"]):
+        with Scratch(spark, str(tmp_path / f"scratch-{i}")) as scratch:
+            got = nightly.rerun_night(t.books, t.all_loans, t.commands, root, day, scratch)
+        assert {(r.seq, r.op, r.id, r.message) for r in got.collect()} == expected.get(day, set())
+    after = _files(root)
+    assert {name: after[name] for name in before} == before
+
+
+def test_books_after_a_log_are_those_of_the_last_changes(spark, folder, applied):
+    log = spark.read.parquet(f"{applied}/changes")
+    got = history.books_after(Tables(spark, folder).books, log, F.col("seq"))
+    assert sorted(map(tuple, got.collect())) == \
+        sorted(map(tuple, spark.read.schema(BOOKS).parquet(f"{applied}/books").collect()))
