@@ -130,12 +130,11 @@ def _reduced(vocabulary: DataFrame, symbols: int, generate: bool) -> DataFrame:
 def near_words(vocabulary: DataFrame, symbols: int = 8) -> DataFrame:
     """``word, n, other, other_n`` for every ordered pair of words one edit apart.
 
-    ``vocabulary(word, n)`` has no repeated word. Words are told apart by code
-    points. Only hashes of words travel with the neighbours, so that long words
-    are not copied for each of theirs; a hash that two words share brings a
-    further pair to verify.
+    ``vocabulary(word, n, id)`` has no repeated word or id. Words are told apart
+    by code points. Only their ids travel with the neighbours, so that a long
+    word is not copied for each of its own.
     """
-    words = vocabulary.select("word", "n", F.xxhash64("word").alias("id"))
+    words = vocabulary.select("word", "n", "id")
     met = _reduced(words, symbols, True).join(
         _reduced(words, symbols, False).withColumnRenamed("id", "other_id"), "code").where(
         "id <> other_id").select("id", "other_id")
@@ -167,7 +166,9 @@ def group_spellings(vocabulary: DataFrame, folder: str, ratio: int = 10,
     new folder on shared storage.
     """
     spark = vocabulary.sparkSession
-    vocabulary.write.parquet(f"{folder}/vocabulary")
+    # Small numbers take less room in the shuffles than hashes would.
+    vocabulary.select("word", "n", F.monotonically_increasing_id().alias("id")).write.parquet(
+        f"{folder}/vocabulary")
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
     best = near_words(vocabulary, symbols).groupBy("word").agg(
         F.count("*").alias("n_near"),
