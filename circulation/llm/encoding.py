@@ -50,10 +50,15 @@ def splits_at_spaces(spec: dict) -> bool:
 # A white-space run with the text up to the next one. The separators 1C-1F are
 # white space to Python only, so texts that hold them are encoded as a whole.
 _PIECE = re.compile(r"\s*\S+|\s+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-# A run of Latin letters, with the space before it, is one word to byte-level
-# pre-tokenization and can go straight to the model.
-_LATIN_WORD = re.compile("[ ]?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+# Each space starts a piece of its own unless it has white space on both sides.
+_SPACE_INSIDE = re.compile(r"\s (?:\s|\Z)")
+# Byte-level pre-tokenization parts text into runs of letters, digits and other
+# signs, each with the space before it. For ASCII without apostrophes (which part
+# English contractions) and Latin letters, the same runs are found here, and each
+# can go straight to the model.
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_PLAIN = re.compile(f"[ ]?[!-&(-~{_LATIN}]+")
+_RUNS = re.compile(f"[ ]?(?:[{_LATIN}]+|[0-9]+|[^ 0-9{_LATIN}]+)")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -94,39 +99,66 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(spec)
-        self._tokenizer.encode_special_tokens = True
-        self._by_piece = splits_at_spaces(json.loads(spec))
+        parts = json.loads(spec)
+        self._by_piece = splits_at_spaces(parts)
+        # Texts that name a special token are encoded as a whole.
+        special = [re.escape(token["content"]) for token in parts.get("added_tokens") or []]
+        self._unusual = re.compile("|".join(["[\x1c-\x1f]", *special]))
         self._model, self._letters = self._tokenizer.model, _byte_letters()
         self._space = chr(self._letters[ord(" ")])
         self._pieces = _Pieces(self._piece, cached_pieces)
+        self._after_space = _Pieces(self._words, cached_pieces)
 
     def _whole(self, text: str) -> bytes:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        if piece[-1] in ".," and piece[-2:-1].isalpha() and piece[-2] < "\u0250":
-            # A Latin letter and a following comma or full stop never share a token.
-            return self._pieces[piece[:-1]] + self._pieces[piece[-1]]
-        if piece.isascii() and piece.removeprefix(" ").isalpha():
-            word = piece.replace(" ", self._space)
-        elif _LATIN_WORD.fullmatch(piece):
-            word = piece.encode().decode("latin-1").translate(self._letters)
-        else:
+        ids_of = self._pieces.__getitem__
+        rest = piece.lstrip()
+        space = piece[:len(piece) - len(rest)]
+        if rest and space not in ("", " "):
+            # Only a last space belongs to what follows; the white space before
+            # the last character is one token run.
+            last = [" " + rest] if space[-1] == " " else [space[-1], rest]
+            return b"".join(map(ids_of, [space[:-1], *last] if space[1:] else last))
+        if not _PLAIN.fullmatch(piece):
             return self._whole(piece)
-        ids = [token.id for token in self._model.tokenize(word)]
+        runs = _RUNS.findall(piece)
+        if len(runs) > 1:
+            return b"".join(map(ids_of, runs))
+        return self._run(piece.encode().decode("latin-1").translate(self._letters))
+
+    def _run(self, letters: str) -> bytes:
+        """Ids of one run, given in the letters that stand for its bytes."""
+        ids = [token.id for token in self._model.tokenize(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _words(self, text: str) -> bytes:
+        """Ids of a text without spaces that follows a space."""
+        if text.isascii():
+            # Most are a word, or a word and one other sign, which is a run of its own.
+            if text.isalpha():
+                return self._run(self._space + text)
+            if text[:-1].isalpha():
+                return self._after_space[text[:-1]] + self._pieces[text[-1]]
+        pieces = _PIECE.findall(" " + text)
+        return self._piece(pieces[0]) if len(pieces) == 1 else b"".join(
+            map(self._pieces.__getitem__, pieces))
+
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each whole text; a null text counts as empty."""
-        ids_of = self._pieces.__getitem__
         for text in texts:
             text = text or ""
-            if self._by_piece and not _SEPARATORS.search(text):
-                self._pieces.make_room()
-                yield b"".join(map(ids_of, _PIECE.findall(text)))
-            else:
+            if not self._by_piece or self._unusual.search(text):
                 yield self._whole(text)
+                continue
+            self._pieces.make_room()
+            self._after_space.make_room()
+            # Splitting at spaces is fast; the pattern is needed for white space only.
+            first, *others = [text] if _SPACE_INSIDE.search(text) else text.split(" ")
+            yield b"".join([*map(self._pieces.__getitem__, _PIECE.findall(first)),
+                            *map(self._after_space.__getitem__, others)])
 
 
 def encoder_of(spec: str) -> TextEncoder:
