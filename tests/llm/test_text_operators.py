@@ -24,9 +24,7 @@ ODD_TEXTS = [None, "", " ", "\n\n", "one", "Don't  stop,  now.\n\n New\tline ",
 def tokenizer():
     from tokenizers import Tokenizer
 
-    loaded = Tokenizer.from_file(encoding.tokenizer_file())
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(encoding.tokenizer_file())
 
 
 def _documents(spark, texts, ids=None):
