@@ -127,7 +127,6 @@ def edit_books(books: DataFrame, edit_requests: DataFrame, stage: Stage = _ident
 
 def decide_loan_requests(loans: DataFrame, loan_requests: DataFrame,
                          order: str = "seq", distinct: bool = False,
-                         bound: int | None = None,
                          roll_keys: DataFrame | None = None) -> DataFrame:
     """Distinct loan requests with ``error`` filled by every check.
 
@@ -135,8 +134,7 @@ def decide_loan_requests(loans: DataFrame, loan_requests: DataFrame,
     of an accepted request earlier in ``order``. Only requests that pass the
     field checks compete, so a rejected request claims nothing: per key, the
     earliest valid request wins unless the key is stored. ``distinct`` says
-    the requests are already one row per ``seq``; ``bound``, when known, is
-    an upper bound on their number (it sizes the broadcast of their keys).
+    the requests are already one row per ``seq``.
     ``roll_keys(_key)``, kept from earlier, spares keying every stored number.
     """
     reqs = loan_requests if distinct else distinct_requests(loan_requests)
@@ -147,7 +145,7 @@ def decide_loan_requests(loans: DataFrame, loan_requests: DataFrame,
         "roll_no", "_key")
     firsts = valid.groupBy("_key").agg(F.min_by("seq", order).alias("seq"))
     stored = roll_keys if roll_keys is not None else stored_roll_keys(loans)
-    taken = present_keys(stored, "_key", firsts, "_key", bound=bound)
+    taken = present_keys(stored, "_key", firsts, "_key")
     winners = firsts.join(taken, "_key", "left_anti").select(
         "seq", F.lit(True).alias("_first"))
     return reqs.join(winners, "seq", "left").withColumn(
@@ -239,17 +237,16 @@ def return_loans(loans: DataFrame, return_requests: DataFrame, stage: Stage = _i
     Every request naming a stored loan succeeds (even a repeated return); the
     stored time is that of the request with the greatest ``seq``. Requests
     are first reduced to one row per named id; the loans table is then only
-    scanned, past that small table (broadcast when its counted size allows),
+    scanned, past that small table (broadcast while it is small),
     once to find which ids exist and once to write the new return times.
     Outcomes carry ``returned_date`` printed in UTC.
     """
     parsed = stage(parse_return_requests(return_requests))
-    requests = parsed.count()
     per_id = parsed.filter(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
         F.max_by("ts", "seq").alias("_last_ts"))
-    found = stage(present_keys(loans, "id", per_id, "loan_id", bound=requests)) \
+    found = stage(present_keys(loans, "id", per_id, "loan_id")) \
         .withColumn("_found", F.lit(True))
-    last = sized_for_broadcast(per_id, bound=requests)
+    last = sized_for_broadcast(per_id)
     cols = [f.name for f in LOANS.fields if f.name != "returned_date"]
     new_loans = loans.join(last, loans["id"] == last["loan_id"], "left").select(
         *cols, F.coalesce(F.col("_last_ts"), F.col("returned_date")).alias("returned_date"))

@@ -50,10 +50,9 @@ def daily_batches(books: DataFrame, loans: DataFrame, log: DataFrame, stage=None
 
     # A loan closes at its first successful return if it was open: stored
     # open loans are streamed past the (request-sized) first returns.
-    requests = res.decisions.count()
     first_returns = res.returns.groupBy("id").agg(F.min("_pos").alias("_first"))
     closings = loans.filter(F.col("returned_date").isNull()).select("id") \
-        .join(sized_for_broadcast(first_returns, bound=requests), "id") \
+        .join(sized_for_broadcast(first_returns), "id") \
         .unionByName(res.created_loans.select("id").join(first_returns, "id"))
     deltas = [
         delta(res.decisions, _day("_pos"), requests=one),

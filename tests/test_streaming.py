@@ -269,7 +269,7 @@ def test_a_stream_goes_on_after_a_late_request(spark, tables, data_root, tmp_pat
 
 def test_later_batches_do_not_key_stored_loans_again(spark, tables):
     keys = spark.createDataFrame([], "_key string")
-    decided = changes.decide_loan_requests(tables.all_loans, tables.loan_requests, bound=10,
+    decided = changes.decide_loan_requests(tables.all_loans, tables.loan_requests,
                                            roll_keys=keys)
     plan = decided._jdf.queryExecution().executedPlan().toString()
     assert "loan_requests.parquet" in plan and "loans_v1.parquet" not in plan
