@@ -63,6 +63,12 @@ def peak_title_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.peak_title_demand(t.books, t.all_loans)
 
 
+def return_curve_by_title(spark: SparkSession, tables_dir: str,
+                          as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Per title, the share of loans still out after so many days."""
+    return demand.return_curve(Tables(spark, tables_dir).all_loans, as_of_column(as_of))
+
+
 def author_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: catalogue entries and price statistics."""
     return activity.author_catalog_summary(Tables(spark, tables_dir).books)

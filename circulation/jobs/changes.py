@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circulation import schemas
-from circulation.jobs.common import LOG_END, Tables, as_of_column
-from circulation.operators import changes, commands
+from circulation.jobs.common import LOG_END, SNAPSHOT_AS_OF, Tables, as_of_column
+from circulation.operators import changes, commands, titles
 from circulation.plans import history, nightly, reports
 from circulation.session import new_folder
 from circulation.sources.sinks import Scratch, mark_complete, write_table
@@ -60,15 +60,51 @@ def run_add_books(spark: SparkSession, tables_dir: str, folder: str | None = Non
 def run_add_loans(spark: SparkSession, tables_dir: str, folder: str | None = None,
                   after: Sequence[str] = ()) -> str:
     t = Tables(spark, tables_dir, after)
+    last = max(_greatest(t.all_loans), t.last_id("last_loan_id"))
     folder = folder or new_folder(spark, "add_loans")
     with _scratch(spark, folder) as tmp:
-        loans, outcomes = changes.add_loans(t.all_loans, t.loan_requests, stage=tmp.materialize)
+        loans, outcomes = changes.add_loans(t.all_loans, t.loan_requests, last,
+                                            stage=tmp.materialize)
         write_table(outcomes, f"{folder}/outcomes")
         write_table(loans, f"{folder}/loans")
-    mark_complete(spark, folder, {"last_loan_id": _greatest(_read(spark, folder, "loans"))})
+    mark_complete(spark, folder, {
+        "last_loan_id": max(last, _greatest(_read(spark, folder, "loans")))})
     return folder
 
 
+def run_start_new_term(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                       after: Sequence[str] = (), as_of: str = SNAPSHOT_AS_OF) -> str:
+    """Move the loans returned by ``as_of`` to ``archived_loans``; lend anew on the rest."""
+    t = Tables(spark, tables_dir, after)
+    last = max(_greatest(t.all_loans), t.last_id("last_loan_id"))
+    folder = folder or new_folder(spark, "new_term")
+    with _scratch(spark, folder) as tmp:
+        archived, loans, outcomes = changes.start_new_term(
+            t.all_loans, t.loan_requests, as_of_column(as_of), last, stage=tmp.materialize)
+        for name, df in {"outcomes": outcomes, "archived_loans": archived, "loans": loans}.items():
+            write_table(df, f"{folder}/{name}")
+    mark_complete(spark, folder, {
+        "last_loan_id": max(last, _greatest(_read(spark, folder, "loans")))})
+    return folder
+
+
+def run_unify_title_spellings(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                              after: Sequence[str] = ()) -> str:
+    """Write books and loans with one spelling per title, and the rows that changed."""
+    t = Tables(spark, tables_dir, after)
+    folder = folder or new_folder(spark, "title_spellings")
+    with _scratch(spark, folder) as tmp:
+        spellings = tmp.materialize(titles.chosen_spellings(t.books, t.all_loans))
+        parts = {"books": (t.books, "title"),
+                 **{name: (df, "book_title") for name, df in t.loan_tables.items()}}
+        changed = [titles.title_changes(df, column, spellings).select(
+            F.lit(name).alias("table_name"), "*") for name, (df, column) in parts.items()]
+        return _finish(spark, folder, {
+            "title_changes": reduce(DataFrame.unionByName, changed),
+            "books": titles.respelled(t.books, "title", spellings),
+            "loans": titles.respelled(t.all_loans, "book_title", spellings)}, {})
+
+
 def run_return_loans(spark: SparkSession, tables_dir: str, folder: str | None = None,
                      after: Sequence[str] = ()) -> str:
     t = Tables(spark, tables_dir, after)
@@ -107,9 +143,10 @@ def run_apply_commands(spark: SparkSession, tables_dir: str, folder: str | None
     """
     t = Tables(spark, tables_dir, after)
     last = max(_greatest(t.books), t.last_id("last_book_id"))
+    last_loan = max(_greatest(t.all_loans), t.last_id("last_loan_id"))
     folder = folder or new_folder(spark, "apply_commands")
     with _scratch(spark, folder) as tmp:
-        result = commands.apply_commands(t.books, t.all_loans, t.commands, last,
+        result = commands.apply_commands(t.books, t.all_loans, t.commands, last, last_loan,
                                          stage=tmp.materialize)
         ids = result.last_ids.first().asDict()
         tables = {"outcomes": result.outcomes, "books": result.books, "loans": result.loans}
@@ -223,6 +260,33 @@ def book_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.book_history(Tables(spark, tables_dir).books, _read(spark, folder, "changes"))
 
 
+def restore_deleted_books(spark: SparkSession, tables_dir: str, start: str = "2026-08-01 00:00:00",
+                          end: str = "2026-09-01 00:00:00") -> DataFrame:
+    """Books that return when the deletions of a period are undone.
+
+    The repaired catalogue is written beside them: today's books and the restored ones.
+    """
+    t = Tables(spark, tables_dir)
+    folder = run_apply_commands(spark, tables_dir, keep_changes=True)
+    write_table(history.restored_books(t.books, _read(spark, folder, "changes"), t.commands,
+                                       as_of_column(start), as_of_column(end)),
+                f"{folder}/restored_books")
+    restored = _read(spark, folder, "restored_books")
+    write_table(_read(spark, folder, "books", schemas.BOOKS).unionByName(
+        restored.select(*schemas.BOOKS.names)), f"{folder}/repaired/books")
+    return restored
+
+
+def start_new_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes of the new term's loan requests, after returned loans were archived."""
+    return _read(spark, run_start_new_term(spark, tables_dir), "outcomes")
+
+
+def unify_title_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every book and loan whose title takes the common spelling."""
+    return _read(spark, run_unify_title_spellings(spark, tables_dir), "title_changes")
+
+
 # The form batches in the order they run, each with the column its outcomes name a row by.
 FORM_JOBS = {"delete_books": (run_delete_books, "book_id"), "add_books": (run_add_books, "id"),
              "edit_books": (run_edit_books, "book_id"), "add_loans": (run_add_loans, "id"),

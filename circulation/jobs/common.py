@@ -53,6 +53,13 @@ class Tables:
         changed = self._changed("loans")
         return stored_loans(self.spark, self.dir) if changed is None else changed
 
+    @property
+    def loan_tables(self) -> dict[str, DataFrame]:
+        """The stored loans by table name; jobs that changed them left a single table."""
+        if self._changed("loans") is not None:
+            return {"loans": self.loans}
+        return {"loans": self.loans, "loans_v1": self.loans_v1}
+
 
 def as_of_column(text: str):
     return instant(text)

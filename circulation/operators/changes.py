@@ -184,6 +184,30 @@ def add_loans(loans: DataFrame, loan_requests: DataFrame, last_id=None,
     return loans.select(*cols).unionByName(new_loan_rows(numbered)), _outcomes(numbered)
 
 
+def start_new_term(loans: DataFrame, loan_requests: DataFrame, as_of: Column, last_id=None,
+                   stage: Stage = _identity):
+    """Archive the loans returned by ``as_of``, then record new loans on the rest.
+
+    Returns ``(archived, new_loans, outcomes)``. Only loans that stay hold their
+    student number, so a student whose loan is archived may borrow again; the
+    outcome of an accepted request names the student's archived loan (the one with
+    the greatest id). New ids continue from ``last_id`` (default: greatest id of all
+    ``loans``), so archived ids are never given twice.
+    """
+    if last_id is None:
+        last_id = greatest_id(loans)
+    back = F.coalesce(F.col("returned_date") <= as_of, F.lit(False))
+    archived, current = loans.where(back), loans.where(~back)
+    decided = stage(decide_loan_requests(current, loan_requests))
+    numbered = stage(assign_ids(decided, F.col("error").isNull(), last_id))
+    accepted = with_roll_key(numbered.where("id is not null").select("seq", "roll_no"),
+                             "roll_no", "_key").select("seq", "_key")
+    earlier = with_roll_key(archived.select("id", "roll_no"), "roll_no", "_key").join(
+        sized_for_broadcast(accepted), "_key").groupBy("seq").agg(F.max("id").alias("archived_loan_id"))
+    outcomes = _outcomes(numbered).join(earlier, "seq", "left")
+    return archived, current.select(*LOANS.names).unionByName(new_loan_rows(numbered)), outcomes
+
+
 def roll_holders(loans: DataFrame, numbered: DataFrame) -> DataFrame:
     """Who holds each roll key: a stored loan or an accepted request.
 

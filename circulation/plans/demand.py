@@ -1,6 +1,6 @@
-"""How many loans were out, and how many copies that took, over time.
+"""How many loans were out, how many copies that took, and how soon they came back.
 
-Both reports turn loans into marks on a time line and add the marks up, instead
+The reports turn loans into marks on a time line and add the marks up, instead
 of expanding a loan into a row for every day it was out.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from circulation.functions.textkeys import with_title_key
-from circulation.functions.timecalc import DAY_US, LOAN_DAYS
+from circulation.functions.timecalc import DAY_US, LOAN_DAYS, whole_periods
 
 
 def _ever_out(loans: DataFrame) -> DataFrame:
@@ -91,3 +91,30 @@ def peak_title_demand(books: DataFrame, loans: DataFrame) -> DataFrame:
         "title_key", "copies", most.alias("peak_loans"),
         F.timestamp_micros(-F.col("peak.earliness")).alias("peak_at"),
         F.greatest(most - F.col("copies"), F.lit(0)).alias("missing_copies"))
+
+
+def return_curve(loans: DataFrame, as_of: Column) -> DataFrame:
+    """Per title key and day, the share of loans still out that many days after the borrow.
+
+    The Kaplan-Meier estimate: loans still out at ``as_of`` count as at risk for as
+    long as they have been out, so recent loans do not make returns look quick. Days
+    are whole 24-hour periods, and a return before its borrow counts as day 0. Loans
+    are counted per title and day before the shuffle, so a title's windows hold at
+    most one row for each day since lending began.
+    """
+    back = F.coalesce(F.col("returned_date") <= as_of, F.lit(False))
+    end = F.when(back, F.col("returned_date")).otherwise(as_of)
+    per_text = loans.where(F.col("borrowed_book") <= as_of).select(
+        F.col("book_title").alias("title"), back.cast("long").alias("back"),
+        F.greatest(whole_periods("borrowed_book", end), F.lit(0)).alias("day")) \
+        .groupBy("title", "day").agg(F.count("*").alias("ended"), F.sum("back").alias("returned"))
+    keys = with_title_key(loans.select(F.col("book_title").alias("title")).distinct(),
+                          "title", "title_key")
+    days = per_text.join(keys, "title").groupBy("title_key", "day").agg(
+        F.sum("ended").alias("ended"), F.sum("returned").alias("returned"))
+    by_day = Window.partitionBy("title_key").orderBy("day")
+    left = days.withColumn("at_risk", F.sum("ended").over(
+        by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))).where("returned > 0")
+    stayed = F.product(1 - F.col("returned") / F.col("at_risk")).over(
+        by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return left.select("title_key", "day", "at_risk", "returned", stayed.alias("still_out"))
