@@ -1,64 +1,68 @@
 """Toxicity from two Kneser-Ney language models, one per class.
 
-The models read bytes of lower-cased text, five at a time, across words. Each
-class has its own five- and four-byte counts; below these both share one
-three-byte distribution, so rare expressions that neither class has much
-evidence for score alike in both. A five-byte sequence that the training texts
-lack says nothing about the class and scores zero.
+The models read words of lower-cased text. A word is its first letters and what
+follows them: each class has its own counts of beginnings, and of endings after a
+beginning. Below these both classes share one distribution, of how many different
+words have a beginning or an ending, so rare expressions that neither class has
+much evidence for score alike in both. A word that the training texts lack backs
+off to its beginning, which finds new forms and compounds of known insults; an
+unknown beginning says nothing about the class and scores zero.
 
 A text's evidence is the log-likelihood under the toxic model less that under
-the ordinary one, divided by length: over the whole text and in short passages, as
-a few expressions make a long text toxic. A logistic regression on other
+the ordinary one, divided by length: over the whole text, and in its most toxic
+words, as a few expressions make a long text toxic. A logistic regression on other
 labelled rows turns the evidence into a probability.
 
 Counts come from all training texts and stay distributed. What the tasks get is
-a hash table of every counted sequence, which grows with their number: 16 to 32
-bytes for each. It keeps the sequences themselves, so none takes another's value.
+a hash table of every counted word and beginning, which grows with their number: 16
+to 32 bytes for each. It knows them by 40 bits of their hash: with a million words
+counted, about one unknown word in a million takes the value of another.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from circulation.llm.labels import Logistic, labelled, possibly_labelled
 
-ORDER = 5
 RATIO_BITS = 24
-PASSAGE_BYTES = 12
-EXCESS = 0.3
+CODE_BITS = 64 - RATIO_BITS
+START_LETTERS = 4
+EXCESS = 1.5
 DISCOUNT = 0.75
 
+# Letters, marks and digits; characters of scripts without spaces are words of their own.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}"
+_WORD = regex.compile(rf"[{_UNSPACED}]|[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+", regex.V1)
 
-def sequences(text: str | None) -> np.ndarray:
-    """Every five-byte sequence of a text, its first byte highest.
 
-    White-space runs count as one space, and the text stands between spaces.
-    """
-    data = b" " + b" ".join((text or "").lower().encode().split()) + b" "
-    if len(data) < ORDER:
-        return np.zeros(0, np.uint64)
-    values = np.frombuffer(data, np.uint8).astype(np.uint64)
-    count = len(values) - ORDER + 1
-    codes = values[:count].copy()
-    for i in range(1, ORDER):
-        codes <<= np.uint64(8)
-        codes |= values[i:i + count]
-    return codes
+def words(text: str | None) -> list[str]:
+    """The words of a text in order, repeats included; none for null."""
+    return _WORD.findall((text or "").lower())
+
+
+def codes_of(texts: list[str]) -> np.ndarray:
+    """What the table knows each word or beginning by."""
+    codes = np.fromiter((xxhash.xxh64_intdigest(t.encode(), 42) for t in texts), np.uint64, len(texts))
+    return codes & np.uint64((1 << CODE_BITS) - 1)
 
 
 def _homes(codes: np.ndarray, bits: int) -> np.ndarray:
-    """Where the search for each sequence starts in a table of ``2 ** bits`` places."""
+    """Where the search for each code starts in a table of ``2 ** bits`` places."""
     return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def hash_table(codes: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """Entries of a sequence above the upper bits of its ratio, zero where free.
+    """Entries of a code above the upper bits of its ratio, zero where free.
 
     A quarter to half of the places are taken. An entry stands at its home or
     after it, with no free place between, and the last place is free.
@@ -77,7 +81,7 @@ def hash_table(codes: np.ndarray, ratios: np.ndarray) -> np.ndarray:
 
 
 def _entries(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The table's entry of each sequence, zero for those it lacks."""
+    """The table's entry of each code, zero for those it lacks."""
     at = _homes(codes, len(table).bit_length() - 1)
     found = table[at]
     others = np.flatnonzero((found != 0) & (found >> np.uint64(RATIO_BITS) != codes))
@@ -88,93 +92,88 @@ def _entries(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return found
 
 
+def _ratios(entries: np.ndarray) -> np.ndarray:
+    return (entries.astype(np.uint32) << np.uint32(32 - RATIO_BITS)).view(np.float32)
+
+
 def look_up(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The ratio of each sequence, zero for those that the table lacks."""
-    return (_entries(table, codes).astype(np.uint32) << np.uint32(32 - RATIO_BITS)).view(np.float32)
+    """The ratio of each code, zero for those that the table lacks."""
+    return _ratios(_entries(table, codes))
 
 
-def count_sequences(texts: DataFrame) -> DataFrame:
-    """``code, c0, c1``: how often each sequence occurs in texts of either label."""
+def word_ratios(table: np.ndarray, found: list[str]) -> np.ndarray:
+    """The ratio of each word: its own, else that of its beginning, else zero."""
+    distinct = list(dict.fromkeys(found))
+    entries = _entries(table, codes_of(distinct))
+    unknown = np.flatnonzero(entries == 0)
+    entries[unknown] = _entries(table, codes_of([distinct[i][:START_LETTERS] + "*" for i in unknown]))
+    ratios = dict(zip(distinct, _ratios(entries).tolist()))
+    return np.array([ratios[word] for word in found])
+
+
+def count_words(texts: DataFrame, most_held: int = 500_000) -> DataFrame:
+    """``word, c0, c1``: how often each word occurs in texts of either label.
+
+    A task adds up to ``most_held`` words before it passes them on.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
-        sums = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
-        fresh: list[list[np.ndarray]] = [[], []]
-
-        def merge(label: int) -> None:
-            codes, places, counts = np.unique(np.concatenate(fresh[label]), return_inverse=True,
-                                              return_counts=True)
-            every, at = np.unique(np.concatenate([kept[label], codes]), return_inverse=True)
-            sums[label] = np.bincount(at, np.concatenate([sums[label], counts]),
-                                      len(every)).astype(np.int64)
-            kept[label] = every
-            fresh[label] = []
-
-        size = 0
+        held = (Counter(), Counter())
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for label, counts in enumerate(held):
+                zeros = pa.array(np.zeros(len(counts), np.int64))
+                columns = [pa.array(list(counts), pa.string()), zeros, zeros]
+                columns[1 + label] = pa.array(list(counts.values()), pa.int64())
+                yield from pa.Table.from_arrays(columns, ["word", "c0", "c1"]).to_batches(50_000)
+                counts.clear()
+
         for batch in batches:
             for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
-                codes = sequences(text.as_py())
-                fresh[label].append(codes)
-                size += len(codes)
-                if size > 4_000_000:
-                    for each in (0, 1):
-                        if fresh[each]:
-                            merge(each)
-                    size = 0
-        for each in (0, 1):
-            if fresh[each]:
-                merge(each)
-            zeros = pa.array(np.zeros(len(kept[each]), np.int64))
-            columns = [pa.array(kept[each].view(np.int64)), zeros, zeros]
-            columns[1 + each] = pa.array(sums[each])
-            for batch in pa.Table.from_arrays(columns, ["code", "c0", "c1"]).to_batches(50_000):
-                yield batch
+                held[label].update(words(text.as_py()))
+                if len(held[0]) + len(held[1]) > most_held:
+                    yield from passed_on()
+        yield from passed_on()
 
     return (texts.select("text", F.col("label").cast("int"))
-            .mapInArrow(count, "code long, c0 long, c1 long")
-            .groupBy("code").agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1")))
-
-
-def _level(counts: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Per context (all bytes but the last): sum and number of followers."""
-    return counts.groupBy(F.shiftright("code", 8).alias("context")).agg(
-        *(F.sum(c).alias(f"sum_{c}") for c in columns),
-        *(F.count(F.when(F.col(c) > 0, 1)).alias(f"kinds_{c}") for c in columns))
+            .mapInArrow(count, "word string, c0 long, c1 long")
+            .groupBy("word").agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1")))
 
 
-def _interpolated(count: str, lower):
-    """Kneser-Ney with absolute discount; an unseen context passes ``lower`` on."""
-    total, kinds = F.col(f"sum_{count}"), F.col(f"kinds_{count}")
+def _interpolated(count: str, total: Column, kinds: Column, lower: Column) -> Column:
+    """Kneser-Ney with absolute discount; without any count ``lower`` is passed on."""
     own = (F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * lower) / total
-    return F.when(F.coalesce(total, F.lit(0)) > 0, own).otherwise(lower)
+    return F.when(total > 0, own).otherwise(lower)
 
 
-def _suffixes(counts: DataFrame, length: int, columns: dict[str, str]) -> DataFrame:
-    """Continuation counts: in how many contexts each shorter sequence occurs."""
-    return counts.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("code")).agg(
-        *(F.count(F.when(F.expr(test), 1)).alias(name) for name, test in columns.items()))
-
-
-def _split(counts: DataFrame, length: int) -> DataFrame:
-    """Adds the context (all bytes but the last) and the suffix (all but the first)."""
-    return counts.withColumn("context", F.shiftright("code", 8)).withColumn(
-        "suffix", F.col("code").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1)))
+def _log_ratio(toxic: Column, ordinary: Column) -> Column:
+    return (F.log(toxic) - F.log(ordinary)).alias("ratio")
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """``code, ratio``: log P(toxic) - log P(ordinary) of each last byte."""
-    middle = _suffixes(counts, ORDER - 1, {"n0": "c0 > 0", "n1": "c1 > 0"})
-    lowest = _suffixes(middle, ORDER - 2, {"n": "n0 + n1 > 0"})
-    shared = (_split(lowest, ORDER - 2).join(_level(lowest, ("n",)), "context")
-              .select(F.col("code").alias("suffix"), (F.col("n") / F.col("sum_n")).alias("shared")))
-    lower = (_split(middle, ORDER - 1).join(_level(middle, ("n0", "n1")), "context")
-             .join(shared, "suffix")
-             .select(F.col("code").alias("suffix"),
-                     *(_interpolated(f"n{k}", F.col("shared")).alias(f"lower{k}") for k in (0, 1))))
-    return (_split(counts, ORDER).join(_level(counts, ("c0", "c1")), "context")
-            .join(lower, "suffix")
-            .select("code", (F.log(_interpolated("c1", F.col("lower1")))
-                             - F.log(_interpolated("c0", F.col("lower0")))).alias("ratio")))
+    """``text, ratio``: log P(toxic) - log P(ordinary) of each word and beginning.
+
+    Beginnings end with a star.
+    """
+    parts = counts.select("word", "c0", "c1", F.substring("word", 1, START_LETTERS).alias("start"),
+                          F.expr(f"substring(word, {START_LETTERS + 1})").alias("end"))
+    starts = parts.groupBy("start").agg(
+        F.count("*").alias("kinds"), *(F.sum(f"c{k}").alias(f"sum{k}") for k in (0, 1)),
+        *(F.count_if(F.col(f"c{k}") > 0).alias(f"kinds{k}") for k in (0, 1)))
+    all_of = starts.agg(
+        F.sum("kinds").alias("kinds"), *(F.sum(f"sum{k}").alias(f"sum{k}") for k in (0, 1)),
+        *(F.count_if(F.col(f"sum{k}") > 0).alias(f"kinds{k}") for k in (0, 1))).first()
+    different = F.lit(all_of.kinds or 1)
+    first = starts.withColumn("_ratio", _log_ratio(*(
+        _interpolated(f"sum{k}", F.lit(all_of[f"sum{k}"] or 0), F.lit(all_of[f"kinds{k}"]),
+                      F.col("kinds") / different) for k in (1, 0))))
+    ends = parts.groupBy("end").agg((F.count("*") / different).alias("shared"))
+    whole = parts.join(first, "start").join(ends, "end").select(
+        F.col("word").alias("text"), (F.col("_ratio") + _log_ratio(*(
+            _interpolated(f"c{k}", F.col(f"sum{k}"), F.col(f"kinds{k}"), F.col("shared"))
+            for k in (1, 0)))).alias("ratio"))
+    return whole.unionByName(first.select(F.concat("start", F.lit("*")).alias("text"),
+                                          F.col("_ratio").alias("ratio")))
 
 
 def evidence_table(ratios: DataFrame) -> np.ndarray:
@@ -185,19 +184,17 @@ def evidence_table(ratios: DataFrame) -> np.ndarray:
 
 
 def evidence(table: np.ndarray, text: str | None) -> tuple[float, ...]:
-    """What both models say of a text, each per byte: the mean over the text, the
-    most and the third most toxic passage, and how much toxic passages exceed
-    ``EXCESS`` on average (its root, as few texts exceed it by much)."""
-    codes = sequences(text)
-    if not len(codes):
+    """What both models say of a text: the mean over its words, the most and the
+    third most toxic word, and how much toxic words exceed ``EXCESS`` on average
+    (its root, as few texts exceed it by much)."""
+    found = words(text)
+    if not found:
         return 0.0, 0.0, 0.0, 0.0
-    sums = np.r_[0.0, np.cumsum(look_up(table, codes), dtype=np.float64)]
-    width = min(PASSAGE_BYTES, len(codes))
-    passages = (sums[width:] - sums[:-width]) / PASSAGE_BYTES
-    # The best passage of each stretch, so that one expression counts once.
-    tops = np.sort(np.maximum.reduceat(passages, np.arange(0, len(passages), 2 * PASSAGE_BYTES)))
-    excess = np.maximum(passages - passages.mean() - EXCESS, 0).mean()
-    return (sums[-1] / len(codes), float(tops[-1]), float(tops[-3]) if len(tops) > 2 else 0.0,
+    ratios = word_ratios(table, found)
+    # Every word once, so that repeating one does not stand for three.
+    tops = np.sort(np.array(list(dict(zip(found, ratios)).values())))
+    excess = np.maximum(ratios - EXCESS, 0).mean()
+    return (float(ratios.mean()), float(tops[-1]), float(tops[-3]) if len(tops) > 2 else 0.0,
             float(np.sqrt(excess)))
 
 
@@ -234,8 +231,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, folder: str, label:
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     taught = labels.where(~held)
     texts = labelled(possibly_labelled(documents.where(~held), taught), taught, label)
-    count_sequences(texts).write.parquet(folder)
-    table = evidence_table(log_ratios(spark.read.parquet(folder)))
+    count_words(texts).write.parquet(folder)
+    code = F.xxhash64("text").bitwiseAND(F.lit((1 << CODE_BITS) - 1)).alias("code")
+    table = evidence_table(log_ratios(spark.read.parquet(folder)).select(code, "ratio"))
     shared = spark.sparkContext.broadcast(table)
 
     @F.pandas_udf("array<double>")

@@ -1,6 +1,7 @@
 """Token files, packing, token counts, rules and classifiers on small made-up rows."""
 
 import json
+import math
 import os
 import random
 import uuid
@@ -256,7 +257,7 @@ def test_possibly_labelled_loses_no_labelled_text(spark):
     assert labels.possibly_labelled(documents, taught.limit(0)).count() == 0
 
 
-def test_every_sequence_keeps_its_own_ratio(spark):
+def test_every_code_keeps_its_own_ratio(spark):
     chance = np.random.default_rng(4)
     codes = np.unique(chance.integers(0, 1 << 40, 300_000))
     known, unknown = codes[::2], codes[1::2]
@@ -265,3 +266,57 @@ def test_every_sequence_keeps_its_own_ratio(spark):
     table = toxicity.evidence_table(rows)
     assert np.allclose(toxicity.look_up(table, known.view(np.uint64)), ratios, rtol=1e-4)
     assert not toxicity.look_up(table, unknown.view(np.uint64)).any()
+
+
+def _plain_log_ratios(texts, discount=0.75):
+    """Kneser-Ney over beginnings of four letters and what follows them, counted word by word."""
+    counts = {label: Counter(w for text, l in texts if l == label for w in toxicity.words(text))
+              for label in (0, 1)}
+    known = set(counts[0]) | set(counts[1])
+
+    def probability(own, total, kinds, shared):
+        return (max(own - discount, 0) + discount * kinds * shared) / total if total else shared
+
+    expected = {}
+    for word in known:
+        start, end = word[:4], word[4:]
+        same = [w for w in known if w[:4] == start]
+        logs = []
+        for c in (counts[1], counts[0]):
+            first = probability(sum(c[w] for w in same), sum(c.values()), len({w[:4] for w in c}),
+                                len(same) / len(known))
+            rest = probability(c[word], sum(c[w] for w in same), sum(c[w] > 0 for w in same),
+                               sum(w[4:] == end for w in known) / len(known))
+            logs.append((math.log(first), math.log(rest)))
+        expected[start + "*"] = logs[0][0] - logs[1][0]
+        expected[word] = sum(logs[0]) - sum(logs[1])
+    return expected
+
+
+def test_log_ratios_equal_a_plain_count(spark):
+    """Made-up texts, with repeated rows, short words and words of one class only."""
+    texts = [("You fools, foolish FOOL!", 1), ("a foolproof plan for you", 0), ("", 1), (None, 0),
+             ("a foolproof plan for you", 0), ("scum scummy scum", 1), ("planning plans", 0), ("\u611a\u304b", 1)]
+    counts = toxicity.count_words(spark.createDataFrame(texts, "text string, label int"), most_held=3)
+    got = {r.text: r.ratio for r in toxicity.log_ratios(counts).collect()}
+    assert got == pytest.approx(_plain_log_ratios(texts))
+
+
+def test_unknown_words_take_the_ratio_of_their_beginning():
+    texts = ["insult", "insu*", "calm*"]
+    table = toxicity.hash_table(toxicity.codes_of(texts), np.array([3.0, 2.0, -1.0]))
+    got = toxicity.word_ratios(table, ["insulting", "insult", "calmer", "new", "insult"])
+    assert np.allclose(got, [2, 3, -1, 0, 3], rtol=1e-4)
+
+
+def test_toxic_documents_of_every_language_are_found(spark, data_root):
+    from circulation.llm import jobs
+
+    folder = f"{data_root}/sf0.1"
+    rows = (jobs.toxicity_scores(spark, folder).where("held_out")
+            .join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+            .join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
+            .groupBy("lang", "toxic").agg({"predicted": "avg"}).collect())
+    found = {(r.lang, r.toxic): r[2] for r in rows}
+    for lang in ("en", "de", "es", "fr"):
+        assert found[lang, 1] > 0.6 and found[lang, 0] < 0.03
