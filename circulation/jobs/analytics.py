@@ -194,13 +194,22 @@ def borrow_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.borrow_demand_forecast(Tables(spark, tables_dir).all_loans)
 
 
-def fuzzy_title_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalogue title each distinct loan title most likely means, written out."""
+def _matched_titles(spark: SparkSession, tables_dir: str, loans: DataFrame) -> DataFrame:
     from circulation.plans import matching
     from circulation.sources.sinks import Scratch
 
-    t = Tables(spark, tables_dir)
     folder = new_folder(spark, "title_matches")
     with Scratch(spark, f"{folder}-scratch") as tmp:
-        write_table(matching.match_titles(t.books, t.all_loans, stage=tmp.materialize), folder)
+        write_table(matching.match_titles(Tables(spark, tables_dir).books, loans,
+                                          stage=tmp.materialize), folder)
     return spark.read.parquet(folder)
+
+
+def fuzzy_title_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue title each distinct loan title most likely means, written out."""
+    return _matched_titles(spark, tables_dir, Tables(spark, tables_dir).all_loans)
+
+
+def match_loan_slips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue title each title on a paper slip most likely means, written out."""
+    return _matched_titles(spark, tables_dir, Tables(spark, tables_dir).loan_slips)

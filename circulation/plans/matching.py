@@ -2,7 +2,11 @@
 
 1. Every distinct loan title is keyed (NFKC, case folding, spaces
    collapsed); a catalogue title with the same key is an exact match.
-2. Other keys are compared by banded MinHash over character trigrams: each
+2. Other keys under ten characters may differ by one edit. Two such keys share a
+   text that is left when at most one character is deleted from each, so a join
+   on these texts finds every pair, whatever the length.
+   Single characters are not compared with each other: nothing would be left.
+   Longer keys are compared by banded MinHash over character trigrams: each
    key gets ``bands x rows`` min-hashes (a small vectorized pandas UDF; NumPy
    over the trigram code points), and two keys
    become candidates when all ``rows`` hashes of some band agree. A pair
@@ -11,13 +15,13 @@
    that merely share common words, so candidates come from hash buckets, not
    from pairing whole groups.
 3. A candidate is accepted when the edit distance of the keys is at most
-   ``max_edits`` (one for keys under ten characters) and both keys carry the
+   ``max_edits`` (one for loan keys under ten characters) and both keys carry the
    same digits: a typo, not another title that shares words or another
    volume of the same series. The closest one (then the smallest id) wins.
    Loan titles with no accepted candidate keep a NULL match.
 
 Work is done once per distinct title, so a title carried by millions of
-loans costs one row. Keys shorter than three characters only match exactly.
+loans costs one row.
 """
 
 from __future__ import annotations
@@ -35,6 +39,9 @@ from circulation.functions.textkeys import with_title_key
 
 _PRIME = 2_147_483_647  # modulus of the universal hash family
 
+# Keys below this length may differ by one edit only.
+SHORT_KEY = 10
+
 # Executors get the signature function by value: they need NumPy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -78,6 +85,14 @@ def _band_keys(titles: DataFrame, key: str, bands: int, rows: int, seed: int) ->
         *titles.columns, F.col("_b.band").alias("band"), F.col("_b.bucket").alias("bucket"))
 
 
+def _one_deleted(titles: DataFrame, key: str) -> DataFrame:
+    """One row per title and text left when at most one character of ``key`` is deleted."""
+    left = F.expr(f"transform(sequence(1, char_length({key})), "
+                  f"i -> concat(substring({key}, 1, i - 1), substring({key}, i + 1)))")
+    return titles.where(F.col(key) != "").withColumn(
+        "left", F.explode(F.array_distinct(F.array_append(left, F.col(key))))).where("left <> ''")
+
+
 def _identity(df: DataFrame) -> DataFrame:
     return df
 
@@ -102,17 +117,21 @@ def match_titles(books: DataFrame, loans: DataFrame, max_edits: int = 2,
         "title", "_key")
     keyed = stage(wanted.join(by_key, "_key", "left"))
 
-    long_enough = F.char_length(F.col("_key")) >= 3
-    rest = keyed.filter(F.col("r_title").isNull() & long_enough).select(
+    rest = keyed.filter(F.col("r_title").isNull()).select(
         F.col("title").alias("l_title"), F.col("_key").alias("l_key"))
-    left = _band_keys(rest, "l_key", bands, rows, seed)
-    right = _band_keys(by_key.filter(long_enough).withColumnRenamed("_key", "r_key"),
-                       "r_key", bands, rows, seed)
-    pairs = left.join(right, ["band", "bucket"]).select(
-        "l_title", "l_key", "r_key", "r_title", "r_id").dropDuplicates(["l_title", "r_key"])
+    others = by_key.withColumnRenamed("_key", "r_key")
+    # An edit changes the length by one at most, which bounds the other side too.
+    length = F.char_length(F.coalesce("l_key", F.lit("")))
+    few = _one_deleted(rest.filter(length < SHORT_KEY), "l_key").join(
+        _one_deleted(others.filter(F.char_length("r_key") <= SHORT_KEY), "r_key"), "left")
+    many = _band_keys(rest.filter(length >= SHORT_KEY), "l_key", bands, rows, seed).join(
+        _band_keys(others.filter(F.char_length("r_key") >= SHORT_KEY - max_edits),
+                   "r_key", bands, rows, seed), ["band", "bucket"])
+    found = ["l_title", "l_key", "r_key", "r_title", "r_id"]
+    pairs = few.select(*found).unionByName(many.select(*found)).dropDuplicates(["l_title", "r_key"])
     digits = F.regexp_replace("l_key", "[^0-9]", "") == F.regexp_replace("r_key", "[^0-9]", "")
     scored = pairs.filter(digits).withColumn("f_dist", F.levenshtein("l_key", "r_key")).filter(
-        F.col("f_dist") <= F.when(F.char_length("l_key") < 10, F.lit(1))
+        F.col("f_dist") <= F.when(F.char_length("l_key") < SHORT_KEY, F.lit(1))
         .otherwise(F.lit(max_edits)))
     best = Window.partitionBy("l_title").orderBy("f_dist", "r_id")
     fuzzy = scored.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == 1) \

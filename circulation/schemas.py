@@ -31,6 +31,9 @@ LOANS = _struct(
 # Loans written before the return time was recorded.
 LOANS_V1 = _struct(*[(f.name, f.dataType) for f in LOANS.fields[:5]])
 
+# Loans noted on paper and typed in later.
+LOAN_SLIPS = _struct(("id", _L), ("book_title", _S), ("borrowed_book", _TS))
+
 LOAN_REQUESTS = _struct(
     ("seq", _L), ("ts", _TS), ("name", _S), ("roll_no", _S), ("book_title", _S)
 )
@@ -68,6 +71,7 @@ TABLES = {
     "books": BOOKS,
     "loans": LOANS,
     "loans_v1": LOANS_V1,
+    "loan_slips": LOAN_SLIPS,
     "loan_requests": LOAN_REQUESTS,
     "return_requests": RETURN_REQUESTS,
     "book_requests": BOOK_REQUESTS,
