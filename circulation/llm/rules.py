@@ -169,7 +169,7 @@ class RuleModel:
         return score, score >= self.thresholds[cause]
 
     def judge(self, stats: DataFrame) -> DataFrame:
-        """Adds ``anomaly`` and ``kept`` to rows of ``with_statistics``."""
+        """Adds ``kept`` and ``anomaly`` to rows of ``with_statistics``."""
         model = self
 
         @F.pandas_udf("anomaly double, rejected boolean")
@@ -178,8 +178,9 @@ class RuleModel:
             return pd.DataFrame({"anomaly": score, "rejected": rejected})
 
         judged = stats.withColumn("_forest", anomaly(*STATISTICS))
-        return judged.select(*stats.columns, "_forest.anomaly",
-                             (~F.col("base_failed") & ~F.col("_forest.rejected")).alias("kept"))
+        return judged.select(*stats.columns,
+                             (~F.col("base_failed") & ~F.col("_forest.rejected")).alias("kept"),
+                             "_forest.anomaly")
 
     def keeps(self, text: Column) -> Column:
         """Whether a text passes both the fixed rules and the forest."""
