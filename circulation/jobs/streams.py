@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from circulation import schemas
 from circulation.jobs.common import Tables
 from circulation.session import new_folder
+from circulation.sources.sinks import is_folder
 from circulation.streaming import jobs as sj
 
 
 def _log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The request log ``name``, stored as a single Parquet file or as a folder of them."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return sj.read_log_stream(spark, path, schemas.TABLES[name])
+    # A file stream reads folders only.
     return sj.read_log_stream(spark, tables_dir, schemas.TABLES[name],
                               file_glob=f"{name}.parquet")
 

@@ -37,6 +37,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def list_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Folders directly under ``root`` whose name starts with ``prefix``, by name."""
     if not path_exists(spark, root):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from circulation import schemas
+from circulation.jobs import streams
 from circulation.jobs.common import Tables
 from circulation.operators import changes, commands
 from circulation.operators.requests import distinct_requests
@@ -273,3 +274,20 @@ def test_later_batches_do_not_key_stored_loans_again(spark, tables):
                                            roll_keys=keys)
     plan = decided._jdf.queryExecution().executedPlan().toString()
     assert "loan_requests.parquet" in plan and "loans_v1.parquet" not in plan
+
+
+@pytest.mark.parametrize("job, log", [
+    ("stream_commands", "commands"),
+    ("stream_dedupe_requests", "commands"),
+    ("stream_overdue_alerts", "commands"),
+    ("request_volume_stream", "commands"),
+])
+def test_a_log_stored_as_a_folder_streams_like_a_single_file(spark, data_root, tmp_path, job, log):
+    source = os.path.join(data_root, "sf0.001")
+    for name in os.listdir(source):
+        if name != f"{log}.parquet":
+            os.symlink(os.path.join(source, name), tmp_path / name)
+    (tmp_path / f"{log}.parquet").mkdir()
+    _split_log(os.path.join(source, f"{log}.parquet"), str(tmp_path / f"{log}.parquet"), parts=3)
+    expected = rows(getattr(streams, job)(spark, source).collect())
+    assert expected and rows(getattr(streams, job)(spark, str(tmp_path)).collect()) == expected
