@@ -282,6 +282,7 @@ def test_later_batches_do_not_key_stored_loans_again(spark, tables):
     ("stream_overdue_alerts", "commands"),
     ("request_volume_stream", "commands"),
     ("stream_loan_requests", "loan_requests"),
+    ("stream_returns", "return_requests"),
 ])
 def test_a_log_stored_as_a_folder_streams_like_a_single_file(spark, data_root, tmp_path, job, log):
     source = os.path.join(data_root, "sf0.001")
