@@ -60,20 +60,20 @@ def peak_title_demand(books: DataFrame, loans: DataFrame) -> DataFrame:
     A sweep over each title's borrows and returns, cut into days: every day
     yields its balance and its highest point, which are all that the days
     before and after need. A title with a large share of the loans is thus
-    spread over as many tasks as it has days.
+    spread over as many tasks as it has days. Nearly every move has an instant
+    of its own, so none are added up before the sweep: tables of them would
+    fill the memory of the tasks and hardly shrink the data.
     """
-    keys = with_title_key(
-        books.select("title").unionByName(loans.select(F.col("book_title").alias("title")))
-        .distinct(), "title", "title_key")
-    copies = books.join(keys, "title").groupBy("title_key").agg(F.count("*").alias("copies"))
-    moves = _ever_out(loans).select(F.col("book_title").alias("title"), F.inline(F.array(
-        F.struct(F.col("borrowed_book").alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col("returned_date").alias("at"), F.lit(-1).alias("change"))))) \
-        .where("at is not null").groupBy("title", "at").agg(F.sum("change").alias("change"))
-    # Spellings of one title move together; all that happens at one instant counts as one.
-    moves = moves.join(keys, "title").groupBy("title_key", "at").agg(
-        F.sum("change").alias("change")).withColumn("day", F.to_date("at"))
-    inside = Window.partitionBy("title_key", "day").orderBy("at").rowsBetween(
+    copies = with_title_key(books.select("title"), "title", "title_key") \
+        .where("title_key is not null").groupBy("title_key").agg(F.count("*").alias("copies"))
+    out = _ever_out(loans).select("book_title", "borrowed_book", "returned_date")
+    moves = with_title_key(out, "book_title", "title_key").where("title_key is not null").select(
+        "title_key", F.inline(F.array(
+            F.struct(F.col("borrowed_book").alias("at"), F.lit(1).alias("change")),
+            F.struct(F.col("returned_date").alias("at"), F.lit(-1).alias("change"))))) \
+        .where("at is not null").withColumn("day", F.to_date("at"))
+    # A range, not rows: all that happens at one instant counts as one.
+    inside = Window.partitionBy("title_key", "day").orderBy("at").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
 
     def highest(level: Column, at: str) -> Column:

@@ -1,6 +1,7 @@
 """Physical plans have the shape the design relies on."""
 
 import os
+import re
 
 import pytest
 
@@ -61,3 +62,10 @@ def test_small_return_batch_streams_the_loans_table(spark, folder):
 def test_aggregations_combine_before_the_shuffle(spark, folder):
     plan = _plan(analytics.overdue_by_title(spark, folder))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_peak_demand_keeps_no_table_of_instants(spark, folder):
+    """Hash tables with an entry for each borrow and return would grow with the loans."""
+    plan = _plan(analytics.peak_title_demand(spark, folder))
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)", plan)
+    assert keys and not [k for k in keys if re.search(r"\bat#", k)]
